@@ -4,10 +4,17 @@ import datetime as dt
 import decimal
 import math
 
+import numpy as np
+import pandas as pd
+
 
 def norm(value):
     if value is None:
         return None
+    if isinstance(value, np.generic):
+        value = value.item()
+    if value is pd.NA or value is pd.NaT:
+        return None
     if hasattr(value, "isoformat") and not isinstance(value, (dt.date, dt.datetime)):
         value = value.to_pydatetime()
     if isinstance(value, float) and math.isnan(value):

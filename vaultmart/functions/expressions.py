@@ -85,8 +85,14 @@ def exact_mean(total, count) -> Column:
 
 
 def percent_of(part, total) -> Column:
-    """``part / total * 100``; NULL when the total is NULL or zero."""
-    return col(part) / F.nullif(col(total), F.lit(0)) * 100
+    """``part / total * 100`` over exact decimals; NULL when the total is NULL or zero.
+
+    Both sides are cast to ``DECIMAL(24,2)`` first so that the quotient keeps
+    14 decimal places (wider operands would leave Spark only 6, enough to
+    turn 1.4849996 into a false half).
+    """
+    return (col(part).cast("decimal(24,2)")
+            / F.nullif(col(total), F.lit(0)).cast("decimal(24,2)") * 100)
 
 
 def month_label(ts) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.expressions import (days_between, exact_mean, money_sum, month_abbrev,
-                                             round_2dp, round_whole_even)
+                                             percent_of, round_2dp, round_whole_even)
 from vaultmart.operators.windows import trailing_sum_count
 from vaultmart.plans.star import Star
 
@@ -55,7 +55,7 @@ def top_products(star: Star, n: int = 5) -> DataFrame:
                     round_whole_even(F.sum("_sales").over(kept_total)).cast("bigint")
                     .alias("total_sales_per_category"),
                     "product_name",
-                    round_2dp(F.col("_sales") / F.nullif(F.col("_category_sales"), F.lit(0)) * 100)
+                    round_2dp(percent_of("_sales", "_category_sales"))
                     .cast(DEC2).alias("percentage_of_category"))
             .orderBy(F.col("total_sales_per_category").desc_nulls_first(),
                      F.col("percentage_of_category").desc_nulls_first()))
@@ -84,9 +84,7 @@ def top_customers(star: Star, n: int = 3) -> DataFrame:
             .where(F.col("_profit").isNotNull() & F.col("_sales").isNotNull()))
 
     def share(part: str, total: str):
-        return round_whole_even(
-            F.col(part).cast("decimal(20,2)") / F.nullif(F.col(total), F.lit(0)).cast("decimal(20,0)") * 100
-        ).cast("bigint")
+        return round_whole_even(percent_of(part, total)).cast("bigint")
 
     return (best.join(totals, ["_month", "customer_segment"])
             .select(F.col("_month").cast("int").alias("month_order"),
@@ -168,7 +166,7 @@ def _weekly_overview(base: DataFrame) -> DataFrame:
           F.grouping_id().alias("_level"))
 
     def pct(part: str, den: str):
-        return round_2dp(F.col(part) / F.nullif(F.col(den), F.lit(0)) * 100).cast(DEC2)
+        return round_2dp(percent_of(part, den)).cast(DEC2)
 
     return rolled.select(
         F.col("week").cast("int").alias("week"),

@@ -29,7 +29,7 @@ dim_manager AS (
   JOIN manager_map mm ON mm.region = m.region AND mm.manager = m.manager),
 product_map AS (
   SELECT product_name, product_sub_category, product_category, product_container, product_base_margin,
-         row_number() OVER (ORDER BY fe, ff) AS product_id
+         fe AS first_extracted_at, row_number() OVER (ORDER BY fe, ff) AS product_id
   FROM (SELECT *, row_number() OVER (PARTITION BY product_name, product_sub_category, product_category,
                                      product_container, product_base_margin ORDER BY fe) AS rk
         FROM (SELECT product_name, product_sub_category, product_category, product_container,
@@ -96,4 +96,13 @@ fact_lines AS (
 fact_sales AS (
   SELECT sales_id, order_id, customer_id, manager_id, product_id, shipping_id,
          unit_price, quantity_ordered_new, sales, discount, profit
-  FROM fact_lines)
+  FROM fact_lines),
+wide AS (
+  SELECT o.order_date, o.order_priority, o.status, l.manager, l.region, c.customer_name,
+         c.customer_segment, c.country, c.state_or_province AS state, c.city, l.ship_mode, l.ship_date,
+         l.shipping_cost, l.product_category AS category, l.product_sub_category AS sub_category,
+         l.product_name, l.product_base_margin, l.unit_price, l.quantity_ordered_new, l.sales,
+         l.discount, l.profit, CAST(month(o.order_date) AS VARCHAR) AS order_month
+  FROM fact_lines l
+  LEFT JOIN dim_order o ON o.order_id = l.order_id
+  LEFT JOIN dim_customer c ON c.customer_id = l.customer_id)
