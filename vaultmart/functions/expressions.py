@@ -53,7 +53,7 @@ def token(c, kind: str = "text") -> Column:
     if kind == "timestamp":
         text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     elif kind == "money":
-        text = F.format_string("%.2f", c.cast(MONEY))
+        text = c.cast(MONEY).cast("string")
     else:
         text = c.cast("string")
     return F.when(c.isNull(), F.lit("N")).otherwise(F.concat(F.length(text).cast("string"), F.lit(":"), text))
@@ -108,3 +108,10 @@ def month_abbrev(ts) -> Column:
 def same(a, b) -> Column:
     """NULL-safe equality."""
     return col(a).eqNullSafe(col(b))
+
+
+def ts_literal(value) -> Column:
+    """A zone-less timestamp literal, so comparisons with the sheets' columns need no cast."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -73,3 +73,22 @@ def extract_times(lines: DataFrame) -> list:
     """The distinct extracts in ascending order; one value per extract."""
     return [r[0] for r in lines.select("extracted_at").distinct().orderBy("extracted_at").collect()
             if r[0] is not None]
+
+
+def collapsed_lines(lines: DataFrame) -> DataFrame:
+    """One row per (extracted_at, row_id) of the raw sheet, valid or not.
+
+    Exact repeats collapse; for a conflicting pair the smallest row stands in.
+    """
+    return line_pairs(lines).select(*[F.col(f"_lo.{c}").alias(c) if c in VALUE_COLUMNS else F.col(c)
+                                      for c in LINE_COLUMNS])
+
+
+def extract_ordinals(sheet: DataFrame) -> DataFrame:
+    """Distinct extracts of a sheet numbered 1..n in time order.
+
+    The window has no partition key; its input has one row per extract.
+    """
+    from pyspark.sql import Window
+    return (sheet.select("extracted_at").where(F.col("extracted_at").isNotNull()).distinct()
+            .withColumn("extract_no", F.dense_rank().over(Window.orderBy("extracted_at"))))

@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.functions.expressions import ts_literal
 from vaultmart.functions.ids import dense_ids
 from vaultmart.operators.relational import first_occurrence, join_on_tuple, latest_tuple
 from vaultmart.plans.staging import kept_lines, latest_extract, staged_lines, staged_returns
@@ -118,18 +119,18 @@ class Star:
     @cached_property
     def kept_all(self) -> DataFrame:
         """Kept lines of every extract up to and including this one."""
-        return kept_lines(self.staged.where(F.col("extracted_at") <= F.lit(self.extract)),
+        return kept_lines(self.staged.where(F.col("extracted_at") <= ts_literal(self.extract)),
                           self.sheets.managers)
 
     @cached_property
     def current_lines(self) -> DataFrame:
         """Kept lines of this extract, one per row id."""
-        return kept_lines(self.staged.where(F.col("extracted_at") == F.lit(self.extract)),
+        return kept_lines(self.staged.where(F.col("extracted_at") == ts_literal(self.extract)),
                           self.sheets.managers)
 
     @cached_property
     def managers_all(self) -> DataFrame:
-        return self.sheets.managers.where(F.col("extracted_at") <= F.lit(self.extract))
+        return self.sheets.managers.where(F.col("extracted_at") <= ts_literal(self.extract))
 
     # key maps
     @cached_property
@@ -151,7 +152,7 @@ class Star:
     # dimensions of this extract
     @cached_property
     def manager_ids(self) -> DataFrame:
-        current = self.sheets.managers.where(F.col("extracted_at") == F.lit(self.extract))
+        current = self.sheets.managers.where(F.col("extracted_at") == ts_literal(self.extract))
         return managers_by_extract(current, self.manager_map)
 
     @cached_property
@@ -160,7 +161,7 @@ class Star:
 
     @cached_property
     def dim_order(self) -> DataFrame:
-        returns = self.sheets.returns.where(F.col("extracted_at") == F.lit(self.extract))
+        returns = self.sheets.returns.where(F.col("extracted_at") == ts_literal(self.extract))
         return orders_by_extract(self.current_lines, returns).drop("extracted_at")
 
     @cached_property

@@ -120,3 +120,162 @@ def daily_sales_profit(spark: SparkSession, folder: str, categories=None, months
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     return slices.filter_options(wide_sales(spark, folder))
+
+
+# ---------------------------------------------------------------- analytics
+
+def _analytics():
+    from vaultmart.plans import analytics
+    return analytics
+
+
+def monthly_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().monthly_sales_by_region(star_of(spark, folder))
+
+
+def category_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().category_sales_by_year(star_of(spark, folder))
+
+
+def shipping_by_mode_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().shipping_by_mode_priority(star_of(spark, folder))
+
+
+def discount_profit_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().discount_profit_bands(star_of(spark, folder))
+
+
+def loss_making_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().loss_making_products(star_of(spark, folder))
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().customer_rfm(star_of(spark, folder))
+
+
+def sales_rollup_region_category(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().sales_rollup_region_category(star_of(spark, folder))
+
+
+def cumulative_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().cumulative_daily_sales(wide_sales(spark, folder))
+
+
+def daily_sales_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().daily_sales_moving_average(wide_sales(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().customer_cohort_retention(star_of(spark, folder))
+
+
+def returned_orders_by_manager(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().returned_orders_by_manager(star_of(spark, folder))
+
+
+# ---------------------------------------------------------------- audits
+
+def _audits():
+    from vaultmart.plans import audits
+    return audits
+
+
+def extract_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().extract_control_totals(read_sheets(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().check_primary_keys(read_sheets(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().check_foreign_keys(read_sheets(spark, folder))
+
+
+def customer_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().customer_moves(read_sheets(spark, folder))
+
+
+def late_arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().late_arriving_lines(read_sheets(spark, folder))
+
+
+def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().open_order_backlog(read_sheets(spark, folder))
+
+
+def ship_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().ship_date_anomalies(read_sheets(spark, folder))
+
+
+def line_changes_between_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().line_changes_between_extracts(read_sheets(spark, folder))
+
+
+def line_value_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().line_value_corrections(read_sheets(spark, folder))
+
+
+# ---------------------------------------------------------------- vault
+
+def _vault():
+    from vaultmart.plans import vault
+    return vault
+
+
+def history_of(spark: SparkSession, folder: str):
+    return _vault().History(read_sheets(spark, folder))
+
+
+def hub_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return _vault().hub_history(history_of(spark, folder))
+
+
+def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return _vault().satellite_history(history_of(spark, folder), "customer")
+
+
+def order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return _vault().satellite_history(history_of(spark, folder), "order")
+
+
+def sales_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return _vault().satellite_history(history_of(spark, folder), "sales")
+
+
+def sales_link(spark: SparkSession, folder: str) -> DataFrame:
+    return _vault().link_history(history_of(spark, folder))
+
+
+def actual_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return _vault().actual_versions(customer_versions(spark, folder))
+
+
+def current_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return _vault().current_versions(customer_versions(spark, folder), "customer_id")
+
+
+def customer_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans.star import CUSTOMER_ATTRS
+    return _vault().scd2(customer_versions(spark, folder), "customer_id", CUSTOMER_ATTRS)
+
+
+def customer_as_of(spark: SparkSession, folder: str, at=None) -> DataFrame:
+    """The customer dimension as it stood at ``at`` (default: the end of 2015)."""
+    import datetime as dt
+
+    from vaultmart.plans.staging import extract_times
+    at = at or dt.datetime(2015, 12, 31)
+    sheets = read_sheets(spark, folder)
+    in_effect = [x for x in extract_times(sheets.lines) if x <= at]
+    if not in_effect:
+        return Star(sheets, extract=extract_times(sheets.lines)[0]).dim_customer.where(F.lit(False))
+    return Star(sheets, extract=in_effect[-1]).dim_customer
+
+
+def return_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _vault().status_changes(history_of(spark, folder))
+
+
+def load_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _vault().change_summary(history_of(spark, folder))
