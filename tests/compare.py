@@ -26,6 +26,8 @@ def norm(value):
     if isinstance(value, int):
         return float(value)
     if isinstance(value, dt.datetime):
+        if value.time() == dt.time(0):
+            return value.date().isoformat()
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()

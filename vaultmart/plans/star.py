@@ -111,6 +111,13 @@ class Star:
         self.sheets = sheets
         self.extract = extract if extract is not None else latest_extract(sheets.lines)
 
+    def materialize(self, *names: str) -> "Star":
+        """Checkpoint the named inputs once, for jobs that read them many times."""
+        from vaultmart.session import checkpointed
+        for name in names:
+            self.__dict__[name] = checkpointed(getattr(self, name))
+        return self
+
     # history-wide inputs
     @cached_property
     def staged(self) -> DataFrame:

@@ -67,7 +67,8 @@ class History:
 
     def __init__(self, sheets: Sheets):
         self.sheets = sheets
-        self.star = Star(sheets)
+        # Kept lines of all extracts feed every entity; materialise them once.
+        self.star = Star(sheets).materialize("kept_all")
 
     @cached_property
     def extracts(self) -> list:
@@ -103,11 +104,12 @@ class History:
 
 # ------------------------------------------------------------- incremental loads
 
-def check_keys(incoming: DataFrame, key: str, what: str) -> None:
-    """Refuse a load whose keys are NULL or repeated (one small aggregate)."""
-    bad = incoming.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).limit(1).collect()
+def check_keys(snapshots: DataFrame, key: str, what: str) -> None:
+    """Refuse loads whose keys are NULL or repeated within an extract (one small aggregate)."""
+    bad = (snapshots.groupBy("extracted_at", key).count()
+           .where(F.col(key).isNull() | (F.col("count") > 1)).limit(1).collect())
     if bad:
-        raise ValueError(f"{what}: NULL or repeated key {bad[0][key]!r}")
+        raise ValueError(f"{what}: NULL or repeated key {bad[0][key]!r} in extract {bad[0]['extracted_at']}")
 
 
 def load_hub(stored: DataFrame | None, keys: DataFrame, key: str, load_dts) -> DataFrame:
@@ -163,19 +165,18 @@ def rebuild_versions(snapshots: DataFrame, key: str) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise to the shared checkpoint folder so each extract's plan stays short."""
-    from vaultmart.session import shared_dir
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from vaultmart.session import checkpointed
+    return checkpointed(df)
 
 
 def satellite_history(history: History, entity: str) -> DataFrame:
     """Load every extract in time order into an empty satellite and return it."""
     spec = ENTITIES[entity]
-    snaps = history.snapshots(entity)
+    snaps = _cut(history.snapshots(entity))
+    check_keys(snaps, spec.key, f"{entity} satellite")
     stored = None
     for at in history.extracts:
         incoming = snaps.where(F.col("extracted_at") == ts_literal(at)).drop("extracted_at")
-        check_keys(incoming, spec.key, f"{entity} satellite")
         stored = _cut(load_satellite(stored, incoming, spec.key, at))
     return stored.select(spec.key, *spec.attrs, *AUDIT_COLUMNS)
 
@@ -185,11 +186,11 @@ def hub_history(history: History) -> DataFrame:
     out = None
     for entity in HUB_ENTITIES:
         spec = ENTITIES[entity]
-        snaps = history.snapshots(entity)
+        snaps = _cut(history.snapshots(entity).select("extracted_at", spec.key))
+        check_keys(snaps, spec.key, f"{entity} hub")
         stored = None
         for at in history.extracts:
             keys = snaps.where(F.col("extracted_at") == ts_literal(at)).select(spec.key)
-            check_keys(keys, spec.key, f"{entity} hub")
             stored = _cut(load_hub(stored, keys, spec.key, at))
         rows = stored.select(F.lit(entity).alias("entity"), F.col(spec.key).cast("bigint").alias("key_value"),
                              "bk", "load_dts")

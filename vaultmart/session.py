@@ -53,3 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialise a DataFrame in the shared checkpoint folder, cutting its lineage.
+
+    Reliable checkpoints survive the loss of executors, unlike cached or
+    locally checkpointed data.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
