@@ -279,3 +279,40 @@ def return_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _vault().change_summary(history_of(spark, folder))
+
+
+# ---------------------------------------------------------------- estimates and checks
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import estimates
+    return estimates.approx_distinct_customers_by_month(star_of(spark, folder))
+
+
+def approx_days_to_ship_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import estimates
+    return estimates.approx_days_to_ship_quantiles(star_of(spark, folder))
+
+
+def frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import estimates
+    return estimates.frequent_products(star_of(spark, folder))
+
+
+def stratified_line_sample(spark: SparkSession, folder: str, fraction: float = 0.1,
+                           seed: int = 42) -> DataFrame:
+    from vaultmart.plans import estimates
+    return estimates.stratified_line_sample(star_of(spark, folder), fraction, seed)
+
+
+def reconcile_mart_with_extract(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import checks
+    return checks.reconcile_star(star_of(spark, folder))
+
+
+def reconcile_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import parties
+    return parties.reconcile_customer_ids(read_sheets(spark, folder))
+
+
+def invalid_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _audits().invalid_order_lines(read_sheets(spark, folder))
