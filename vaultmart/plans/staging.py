@@ -92,3 +92,28 @@ def extract_ordinals(sheet: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     return (sheet.select("extracted_at").where(F.col("extracted_at").isNotNull()).distinct()
             .withColumn("extract_no", F.dense_rank().over(Window.orderBy("extracted_at"))))
+
+
+def stage_extracts(sheets, store) -> DataFrame:
+    """Validate all extracts and merge them into the staging tables of ``store``.
+
+    Rejected rows go, unchanged and with their reason, to ``quarantine_lines``.
+    Rows already staged are not added again, so staging the same extracts
+    twice, or in another order, leaves the same tables.
+    """
+    def merge(table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        stored = store.read(table)
+        versions = store._committed(table)
+        next_no = int(versions[-1].split("-")[0]) + 1 if versions else 1
+        if stored is not None:
+            fresh = rows.join(stored.select(*keys).distinct(), keys, "left_anti")
+            if fresh.limit(1).count() == 0:
+                return stored
+            rows = stored.unionByName(fresh)
+        store.write(rows, table, next_no)
+        return store.read(table)
+
+    merge("quarantine_lines", quarantined_rows(sheets.lines), ["extracted_at", "row_id"])
+    merge("stage_returns", staged_returns(sheets.returns).distinct(), ["extracted_at", "order_id", "status"])
+    merge("stage_managers", sheets.managers.distinct(), ["extracted_at", "region", "manager", "sheet_row"])
+    return merge("stage_lines", staged_lines(sheets.lines), ["extracted_at", "row_id"])

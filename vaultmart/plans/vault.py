@@ -120,21 +120,24 @@ def load_hub(stored: DataFrame | None, keys: DataFrame, key: str, load_dts) -> D
     return stored.unionByName(incoming.join(stored.select(key), key, "left_anti"))
 
 
-def load_satellite(stored: DataFrame | None, incoming: DataFrame, key: str, load_dts) -> DataFrame:
+def load_satellite(stored: DataFrame | None, incoming: DataFrame, key: str, load_dts,
+                   check_order: bool = True) -> DataFrame:
     """Apply one snapshot to a satellite.
 
     ``incoming`` has one row per key with attributes and ``record_hash``.
     Loading an extract older than the satellite's newest is refused; loading
     the same extract again changes nothing, and a same-day change replaces
-    that day's version.
+    that day's version. ``check_order=False`` skips the age test for callers
+    that already keep a load log.
     """
     stamp = ts_literal(load_dts)
     fresh = incoming.withColumn("load_dts", stamp).withColumn("last_seen_dts", stamp)
     if stored is None:
         return fresh
-    newest = stored.agg(F.max("last_seen_dts")).first()[0]
-    if newest is not None and newest > load_dts:
-        raise ValueError(f"extract {load_dts} is older than the loaded {newest}")
+    if check_order:
+        newest = stored.agg(F.max("last_seen_dts")).first()[0]
+        if newest is not None and newest > load_dts:
+            raise ValueError(f"extract {load_dts} is older than the loaded {newest}")
     latest = (stored.groupBy(key)
               .agg(F.max_by(F.struct("record_hash", "load_dts"), "load_dts").alias("_l"))
               .select(key, F.col("_l.record_hash").alias("_hash"), F.col("_l.load_dts").alias("_load")))

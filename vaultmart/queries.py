@@ -316,3 +316,83 @@ def reconcile_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _audits().invalid_order_lines(read_sheets(spark, folder))
+
+
+# ---------------------------------------------------------------- warehouse
+
+def _warehouse(spark: SparkSession, label: str, on_step=None):
+    from vaultmart.plans.warehouse import Warehouse
+    from vaultmart.session import run_dir
+    from vaultmart.sources.store import TableStore
+    return Warehouse(TableStore(spark, run_dir(spark, label)), on_step=on_step)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load every extract into a warehouse (a new one unless ``root`` is given); mart row counts."""
+    from vaultmart.plans.warehouse import Warehouse
+    from vaultmart.sources.store import TableStore
+    wh = Warehouse(TableStore(spark, root)) if root else _warehouse(spark, "warehouse")
+    wh.refresh(read_sheets(spark, folder))
+    return wh.mart_summary().select("mart_table", "row_count")
+
+
+def publish_mart(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "warehouse")
+    wh.refresh(read_sheets(spark, folder))
+    return wh.mart_summary()
+
+
+def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import warehouse
+    wh = _warehouse(spark, "warehouse")
+    wh.refresh(read_sheets(spark, folder))
+    return warehouse.enrich_orders(wh)
+
+
+def resume_warehouse_refresh(spark: SparkSession, folder: str, stop_at: str = "2:sat_customer") -> DataFrame:
+    """Stop a refresh at ``stop_at`` (load number and table), start it again, and count every table."""
+    from vaultmart.plans.warehouse import Interrupted
+
+    def stop(step: str) -> None:
+        if step == stop_at:
+            raise Interrupted(step)
+
+    sheets = read_sheets(spark, folder)
+    first = _warehouse(spark, "warehouse", on_step=stop)
+    try:
+        first.refresh(sheets)
+    except Interrupted:
+        pass
+    from vaultmart.plans.warehouse import Warehouse
+    again = Warehouse(first.store)
+    again.refresh(sheets)
+    return again.table_counts()
+
+
+def register_reports(spark: SparkSession, folder: str, order_id: int | None = None,
+                     week: int = 10) -> DataFrame:
+    """Install the SQL views and table functions and report their row counts."""
+    from vaultmart.plans import sql_reports
+    star = star_of(spark, folder)
+    sql_reports.register_reports(spark, star)
+    if order_id is None:
+        order_id = star.dim_order.agg(F.min("order_id")).first()[0]
+    return sql_reports.registered_reports(spark, order_id, week)
+
+
+def export_wide_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Export the wide table under ``root`` (a new folder unless given); per-partition counts."""
+    from vaultmart.plans import exports
+    from vaultmart.session import run_dir
+    from vaultmart.sources.store import TableStore
+    store = TableStore(spark, root or run_dir(spark, "export"))
+    return exports.export_wide_sales(wide_sales(spark, folder), store)
+
+
+def load_order_extracts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stage every extract (a new staging folder unless ``root`` is given); the staged lines."""
+    from vaultmart.plans import staging
+    from vaultmart.session import run_dir
+    from vaultmart.sources.store import TableStore
+    store = TableStore(spark, root or run_dir(spark, "staging"))
+    return staging.stage_extracts(read_sheets(spark, folder), store)
