@@ -53,6 +53,17 @@ class TableStore:
         path = self.latest_path(table, before)
         return self.spark.read.parquet(path) if path else None
 
+    def read_all(self, table: str) -> DataFrame | None:
+        """The union of every committed version (for append-only landing tables)."""
+        names = self._committed(table)
+        if not names:
+            return None
+        return self.spark.read.parquet(*[f"{self.root}/{table}/{n}" for n in names])
+
+    def next_version(self, table: str) -> int:
+        names = self._committed(table)
+        return int(names[-1].split("-")[0]) + 1 if names else 1
+
     def write(self, df: DataFrame, table: str, load_no: int, partition_by: list[str] | None = None) -> str:
         path = f"{self.root}/{table}/{self.version_name(load_no)}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
