@@ -42,19 +42,20 @@ FACT_COLUMNS = ["sales_id", "order_id", "customer_id", "manager_id", "product_id
 def manager_key_map(managers: DataFrame) -> DataFrame:
     """(region, manager) pair -> manager_id, numbered by first extract and lowest sheet row."""
     first = first_occurrence(managers, ["region", "manager"], "extracted_at", "sheet_row")
-    return dense_ids(first, ["first_extracted_at", "_first", "region", "manager"], "manager_id").drop("_first")
+    return dense_ids(first, ["first_extracted_at", "_first", "region", "manager"], "manager_id",
+                     spread_col="_first").drop("_first")
 
 
 def tuple_key_map(kept: DataFrame, attrs: list[str], id_col: str) -> DataFrame:
     """Attribute tuple -> id, numbered by first extract and lowest row id there."""
     first = first_occurrence(kept, attrs, "extracted_at", "row_id")
-    return dense_ids(first, ["first_extracted_at", "_first"], id_col).drop("_first")
+    return dense_ids(first, ["first_extracted_at", "_first"], id_col, spread_col="_first").drop("_first")
 
 
 def sales_key_map(kept: DataFrame) -> DataFrame:
     """row_id -> sales_id, numbered by first extract that kept the line, then row id."""
     first = kept.groupBy("row_id").agg(F.min("extracted_at").alias("first_extracted_at"))
-    return dense_ids(first, ["first_extracted_at", "row_id"], "sales_id")
+    return dense_ids(first, ["first_extracted_at", "row_id"], "sales_id", spread_col="row_id")
 
 
 # ---------------------------------------------------------- per-extract dims

@@ -178,7 +178,7 @@ class Warehouse:
             new = join_on_tuple(firsts, stored.select(*attrs, F.lit(True).alias("_known")), attrs, "left")
             new = new.where(F.col("_known").isNull()).drop("_known")
             top = stored.agg(F.max(id_col)).first()[0] or 0
-        numbered = dense_ids(new, order_cols, id_col, offset=top).select(
+        numbered = dense_ids(new, order_cols, id_col, spread_col="_first", offset=top).select(
             id_col, *attrs, F.lit(load_no).alias("first_load"))
         if stored is not None:
             numbered = stored.unionByName(numbered)

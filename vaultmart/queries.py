@@ -396,3 +396,8 @@ def load_order_extracts(spark: SparkSession, folder: str, root: str | None = Non
     from vaultmart.sources.store import TableStore
     store = TableStore(spark, root or run_dir(spark, "staging"))
     return staging.stage_extracts(read_sheets(spark, folder), store)
+
+
+def ship_days_model(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import model
+    return model.ship_days_model(star_of(spark, folder))
