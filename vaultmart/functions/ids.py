@@ -17,8 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _splits(df: DataFrame, column: str, buckets: int) -> list[float]:
-    """Strictly increasing bucket splits at approximate quantiles (a list of at most ``buckets`` values)."""
+def spread_splits(df: DataFrame, column: str, buckets: int | None = None) -> list[float]:
+    """Strictly increasing bucket splits at approximate quantiles of a numeric column.
+
+    At most ``buckets`` buckets (by default one per shuffle partition). Computing
+    them is one scan of the column; callers that number several inputs spread by
+    the same kind of value (row ids, say) compute the splits once from the raw
+    column and pass them to every :func:`dense_ids` call.
+    """
+    buckets = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     probs = [i / buckets for i in range(1, buckets)]
     quantiles = df.where(F.col(column).isNotNull()).stat.approxQuantile(column, probs, 1.0 / (4 * buckets))
     inner = sorted(set(float(q) for q in quantiles))
@@ -26,19 +33,20 @@ def _splits(df: DataFrame, column: str, buckets: int) -> list[float]:
 
 
 def dense_ids(df: DataFrame, order_cols: list[str], id_col: str, *, spread_col: str | None = None,
-              offset: int = 0, buckets: int | None = None) -> DataFrame:
+              offset: int = 0, buckets: int | None = None, splits: list[float] | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows ``offset + 1 ..`` by ``order_cols``.
 
-    Without ``spread_col`` the rows are numbered by one window over the leading
+    ``splits`` are bucket bounds for ``spread_col`` (see :func:`spread_splits`);
+    any increasing bounds give the same ids, they only decide how evenly the
+    work spreads. Without them they are computed from ``df``. Without
+    ``spread_col`` the rows are numbered by one window over the leading
     columns' groups only; use that for inputs of bounded size.
     """
-    spark = df.sparkSession
     lead = order_cols[: order_cols.index(spread_col)] if spread_col else []
     keys = [*lead]
     data = df
     if spread_col:
-        n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-        splits = _splits(df, spread_col, n)
+        splits = splits if splits is not None else spread_splits(df, spread_col, buckets)
         if len(splits) > 2:
             data = Bucketizer(splits=splits, inputCol="_spread", outputCol="_bucket",
                               handleInvalid="keep").transform(

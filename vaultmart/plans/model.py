@@ -29,7 +29,7 @@ FEATURES = ["order_priority", "ship_mode", "product_container", "product_categor
 def labelled_lines(star: Star) -> DataFrame:
     """Fact rows with the allowed features and the days-to-ship label (NULL days left out)."""
     states = star.dim_customer.select("customer_id", F.col("state_or_province").alias("_state"))
-    return (star.lines_with_order().drop("state_or_province").join(states, "customer_id", "left")
+    return (star.lines_with_order(sales=True).drop("state_or_province").join(states, "customer_id", "left")
             .withColumnRenamed("_state", "state_or_province")
             .withColumn("order_month", F.month("order_date").cast("string"))
             .withColumn("label", days_between("order_date", "ship_date").cast("double"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.expressions import ts_literal
-from vaultmart.functions.ids import dense_ids
+from vaultmart.functions.ids import dense_ids, spread_splits
 from vaultmart.operators.relational import first_occurrence, join_on_tuple, latest_tuple
 from vaultmart.plans.staging import kept_lines, latest_extract, staged_lines, staged_returns
 from vaultmart.sources.tables import Sheets
@@ -39,23 +39,31 @@ FACT_COLUMNS = ["sales_id", "order_id", "customer_id", "manager_id", "product_id
 
 # ---------------------------------------------------------------- key maps
 
-def manager_key_map(managers: DataFrame) -> DataFrame:
-    """(region, manager) pair -> manager_id, numbered by first extract and lowest sheet row."""
+def manager_key_map(managers: DataFrame, splits: list[float] | None = None) -> DataFrame:
+    """(region, manager) pair -> manager_id, numbered by first extract and lowest sheet row.
+
+    ``splits`` optionally bucket sheet rows (see :func:`spread_splits`).
+    """
     first = first_occurrence(managers, ["region", "manager"], "extracted_at", "sheet_row")
     return dense_ids(first, ["first_extracted_at", "_first", "region", "manager"], "manager_id",
-                     spread_col="_first").drop("_first")
+                     spread_col="_first", splits=splits).drop("_first")
+
 
+def tuple_key_map(kept: DataFrame, attrs: list[str], id_col: str,
+                  splits: list[float] | None = None) -> DataFrame:
+    """Attribute tuple -> id, numbered by first extract and lowest row id there.
 
-def tuple_key_map(kept: DataFrame, attrs: list[str], id_col: str) -> DataFrame:
-    """Attribute tuple -> id, numbered by first extract and lowest row id there."""
+    ``splits`` optionally bucket row ids (see :func:`spread_splits`).
+    """
     first = first_occurrence(kept, attrs, "extracted_at", "row_id")
-    return dense_ids(first, ["first_extracted_at", "_first"], id_col, spread_col="_first").drop("_first")
+    return dense_ids(first, ["first_extracted_at", "_first"], id_col, spread_col="_first",
+                     splits=splits).drop("_first")
 
 
-def sales_key_map(kept: DataFrame) -> DataFrame:
+def sales_key_map(kept: DataFrame, splits: list[float] | None = None) -> DataFrame:
     """row_id -> sales_id, numbered by first extract that kept the line, then row id."""
     first = kept.groupBy("row_id").agg(F.min("extracted_at").alias("first_extracted_at"))
-    return dense_ids(first, ["first_extracted_at", "row_id"], "sales_id", spread_col="row_id")
+    return dense_ids(first, ["first_extracted_at", "row_id"], "sales_id", spread_col="row_id", splits=splits)
 
 
 # ---------------------------------------------------------- per-extract dims
@@ -87,17 +95,20 @@ def tuples_by_extract(kept: DataFrame, key_map: DataFrame, attrs: list[str], id_
     return join_on_tuple(distinct, key_map.select(id_col, *attrs), attrs).select("extracted_at", id_col, *attrs)
 
 
-def fact_lines_of(kept: DataFrame, managers_ids: DataFrame, sales_map: DataFrame,
+def fact_lines_of(kept: DataFrame, managers_ids: DataFrame, sales_map: DataFrame | None,
                   product_map: DataFrame | None, shipment_map: DataFrame | None) -> DataFrame:
-    """Kept lines with their sales, manager, product and shipment ids.
+    """Kept lines with their manager id, and the sales, product and shipment ids asked for.
 
     Every line column stays, so reports read product and shipment attributes
     from the line itself (they are the tuple its id stands for) and join only
-    the order and customer dimensions they need.
+    the order and customer dimensions they need. Every kept line has exactly
+    one sales id, so leaving the sales map out changes no row; reports that
+    never show the id skip numbering the whole line history.
     """
-    df = (kept.join(sales_map.select("row_id", "sales_id"), "row_id")
-          .join(managers_ids.select("extracted_at", "region", "manager", "manager_id"),
-                ["extracted_at", "region"]))
+    df = kept.join(managers_ids.select("extracted_at", "region", "manager", "manager_id"),
+                   ["extracted_at", "region"])
+    if sales_map is not None:
+        df = df.join(sales_map.select("row_id", "sales_id"), "row_id")
     if product_map is not None:
         df = join_on_tuple(df, product_map.select("product_id", *PRODUCT_ATTRS), PRODUCT_ATTRS)
     if shipment_map is not None:
@@ -141,21 +152,28 @@ class Star:
         return self.sheets.managers.where(F.col("extracted_at") <= ts_literal(self.extract))
 
     # key maps
+    @cached_property
+    def row_id_splits(self) -> list[float]:
+        """Bucket bounds of row ids, from one scan of the raw column, shared by three maps."""
+        lines = self.sheets.lines.where(F.col("extracted_at") <= ts_literal(self.extract))
+        return spread_splits(lines.select("row_id"), "row_id")
+
     @cached_property
     def manager_map(self) -> DataFrame:
-        return manager_key_map(self.managers_all)
+        return manager_key_map(self.managers_all,
+                               spread_splits(self.managers_all.select("sheet_row"), "sheet_row"))
 
     @cached_property
     def product_map(self) -> DataFrame:
-        return tuple_key_map(self.kept_all, PRODUCT_ATTRS, "product_id")
+        return tuple_key_map(self.kept_all, PRODUCT_ATTRS, "product_id", self.row_id_splits)
 
     @cached_property
     def shipment_map(self) -> DataFrame:
-        return tuple_key_map(self.kept_all, SHIPMENT_ATTRS, "shipping_id")
+        return tuple_key_map(self.kept_all, SHIPMENT_ATTRS, "shipping_id", self.row_id_splits)
 
     @cached_property
     def sales_map(self) -> DataFrame:
-        return sales_key_map(self.kept_all)
+        return sales_key_map(self.kept_all, self.row_id_splits)
 
     # dimensions of this extract
     @cached_property
@@ -187,20 +205,21 @@ class Star:
                                  "shipping_id").drop("extracted_at")
 
     # facts
-    def lines(self, products: bool = False, shipments: bool = False) -> DataFrame:
+    def lines(self, products: bool = False, shipments: bool = False, sales: bool = False) -> DataFrame:
         """Fact rows of this extract carrying all line columns plus the ids asked for."""
-        return fact_lines_of(self.current_lines, self.manager_ids, self.sales_map,
+        return fact_lines_of(self.current_lines, self.manager_ids, self.sales_map if sales else None,
                              self.product_map if products else None,
                              self.shipment_map if shipments else None)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self.lines(products=True, shipments=True).select(*FACT_COLUMNS)
+        return self.lines(products=True, shipments=True, sales=True).select(*FACT_COLUMNS)
 
-    def lines_with_order(self, products: bool = False, shipments: bool = False) -> DataFrame:
+    def lines_with_order(self, products: bool = False, shipments: bool = False,
+                         sales: bool = False) -> DataFrame:
         """Fact rows with the order dimension's date, priority and status.
 
         The line's own order_date and order_priority give way to the order's.
         """
-        facts = self.lines(products, shipments).drop(*ORDER_ATTRS)
+        facts = self.lines(products, shipments, sales).drop(*ORDER_ATTRS)
         return facts.join(self.dim_order, "order_id", "left")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.expressions import hash_key, record_hash, ts_literal
-from vaultmart.functions.ids import dense_ids
+from vaultmart.functions.ids import dense_ids, spread_splits
 from vaultmart.operators.relational import join_on_tuple
 from vaultmart.plans import checks
 from vaultmart.plans.staging import (kept_lines, quarantined_rows, staged_lines, staged_returns)
@@ -105,22 +105,24 @@ class Warehouse:
         managers = self._put(managers, "stage_managers", load_no)
         kept = kept_lines(staged, managers)
 
-        # 2. key maps
+        # 2. key maps; bucket bounds come from one scan each of the staged row ids and sheet rows
+        row_splits = spread_splits(staged.select("row_id"), "row_id")
+        sheet_splits = spread_splits(managers.select("sheet_row"), "sheet_row")
         manager_map = self._extend_map(
             "keymap_manager", load_no,
             managers.groupBy("region", "manager").agg(F.min("sheet_row").alias("_first")),
-            ["region", "manager"], "manager_id", ["_first", "region", "manager"])
+            ["region", "manager"], "manager_id", ["_first", "region", "manager"], sheet_splits)
         product_map = self._extend_map(
             "keymap_product", load_no,
             kept.groupBy(*PRODUCT_ATTRS).agg(F.min("row_id").alias("_first")),
-            PRODUCT_ATTRS, "product_id", ["_first"])
+            PRODUCT_ATTRS, "product_id", ["_first"], row_splits)
         shipment_map = self._extend_map(
             "keymap_shipment", load_no,
             kept.groupBy(*SHIPMENT_ATTRS).agg(F.min("row_id").alias("_first")),
-            SHIPMENT_ATTRS, "shipping_id", ["_first"])
+            SHIPMENT_ATTRS, "shipping_id", ["_first"], row_splits)
         sales_map = self._extend_map(
             "keymap_sales", load_no, kept.select("row_id", F.col("row_id").alias("_first")),
-            ["row_id"], "sales_id", ["_first"])
+            ["row_id"], "sales_id", ["_first"], row_splits)
 
         # 3. snapshots of this extract, then hubs, link and satellites
         manager_ids = managers_by_extract(managers, manager_map)
@@ -169,7 +171,7 @@ class Warehouse:
         self._put(entry if log_prev is None else log_prev.unionByName(entry), "load_log", load_no)
 
     def _extend_map(self, table: str, load_no: int, firsts: DataFrame, attrs: list[str],
-                    id_col: str, order_cols: list[str]) -> DataFrame:
+                    id_col: str, order_cols: list[str], splits: list[float]) -> DataFrame:
         """Add the keys of this load missing from the map, numbered above its highest id."""
         stored = self._prev(table, load_no)
         if stored is None:
@@ -178,7 +180,7 @@ class Warehouse:
             new = join_on_tuple(firsts, stored.select(*attrs, F.lit(True).alias("_known")), attrs, "left")
             new = new.where(F.col("_known").isNull()).drop("_known")
             top = stored.agg(F.max(id_col)).first()[0] or 0
-        numbered = dense_ids(new, order_cols, id_col, spread_col="_first", offset=top).select(
+        numbered = dense_ids(new, order_cols, id_col, spread_col="_first", offset=top, splits=splits).select(
             id_col, *attrs, F.lit(load_no).alias("first_load"))
         if stored is not None:
             numbered = stored.unionByName(numbered)
