@@ -17,7 +17,7 @@ kept AS (
                 WHERE m.extracted_at = s.extracted_at AND m.region = s.region)),
 cur AS (SELECT * FROM kept WHERE extracted_at = (SELECT x FROM latest)),
 manager_map AS (
-  SELECT region, manager, row_number() OVER (ORDER BY fe, ff, region, manager) AS manager_id
+  SELECT region, manager, fe, row_number() OVER (ORDER BY fe, ff, region, manager) AS manager_id
   FROM (SELECT region, manager, extracted_at AS fe, min(sheet_row) AS ff,
                row_number() OVER (PARTITION BY region, manager ORDER BY extracted_at) AS rk
         FROM region_managers GROUP BY region, manager, extracted_at)
@@ -37,7 +37,7 @@ product_map AS (
               FROM kept GROUP BY ALL))
   WHERE rk = 1),
 shipment_map AS (
-  SELECT ship_mode, shipping_cost, ship_date, row_number() OVER (ORDER BY fe, ff) AS shipping_id
+  SELECT ship_mode, shipping_cost, ship_date, fe, row_number() OVER (ORDER BY fe, ff) AS shipping_id
   FROM (SELECT *, row_number() OVER (PARTITION BY ship_mode, shipping_cost, ship_date ORDER BY fe) AS rk
         FROM (SELECT ship_mode, shipping_cost, ship_date, extracted_at AS fe, min(row_id) AS ff
               FROM kept GROUP BY ALL))
