@@ -276,8 +276,6 @@ def enrich_orders(warehouse: Warehouse) -> DataFrame:
     enriched = (orders.join(longest, "order_id", "left").join(expected, "order_id", "left")
                 .select(*orders.columns, F.col("processing_time").cast("int"),
                         F.col("expected_processing_time").cast("int")))
-    log = store.read("load_log")
-    load_no = log.agg(F.max("load_no")).first()[0]
-    # The rewrite is a new committed version, so readers switch to it in one step.
-    store.write(enriched, "mart_order", load_no)
+    # The rewrite is a new committed revision, so readers switch to it in one step.
+    store.rewrite(enriched, "mart_order")
     return store.read("mart_order")

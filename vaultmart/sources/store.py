@@ -62,7 +62,7 @@ class TableStore:
 
     def next_version(self, table: str) -> int:
         names = self._committed(table)
-        return int(names[-1].split("-")[0]) + 1 if names else 1
+        return int(names[-1].split("-")[0].split(".")[0]) + 1 if names else 1
 
     def write(self, df: DataFrame, table: str, load_no: int, partition_by: list[str] | None = None) -> str:
         path = f"{self.root}/{table}/{self.version_name(load_no)}-{uuid.uuid4().hex[:8]}"
@@ -72,6 +72,21 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def rewrite(self, df: DataFrame, table: str) -> str:
+        """Commit ``df`` as a revision of the latest version of ``table``, within the same load.
+
+        Revisions are named ``<load>.<nnn>-<id>``; they sort after the load's
+        first version and before the next load's, so readers switch to the
+        revision in one step and later loads still see which load wrote it.
+        """
+        names = self._committed(table)
+        if not names:
+            raise ValueError(f"table {table} has no committed version to revise")
+        load, _, revision = names[-1].split("-")[0].partition(".")
+        path = f"{self.root}/{table}/{load}.{int(revision or 0) + 1:03d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
     def tables(self) -> list[str]:
         root = self._Path(self.root)
         if not self._fs.exists(root):
