@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package expects: ANSI SQL, adaptive execution
 # with skew-join splitting, and UTC so zone-less timestamps never shift.
@@ -55,6 +55,17 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it back.
+
+    The result no longer depends on how it was computed, so a lost executor
+    costs a read, not a recomputation, and every reader sees the same rows.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df):
     """Materialise a DataFrame in the shared checkpoint folder, cutting its lineage.
 
