@@ -106,8 +106,6 @@ def sorted_orders(classes: DataFrame) -> DataFrame:
 
 def neighbours(orders: DataFrame) -> DataFrame:
     """Compare documents that stand close in an order and share its first hashes: (a, b, equal)."""
-    step = HASHES // TREES
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -135,13 +133,11 @@ def neighbours(orders: DataFrame) -> DataFrame:
                 small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
                 equal = (keys[a] == keys[b]).sum(axis=1)
                 good = (equal >= LEAST_EQUAL) & (100 * small >= LINK_PERCENT * large)
-                # Each tree knows the pairs that earlier trees' first hashes have brought together in small regions.
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(ids[a], ids[b])[good]), pa.array(np.maximum(ids[a], ids[b])[good]),
                      pa.array(equal[good].astype(np.int32))], ["a", "b", "equal"],
                 )
 
-    assert step >= LEAST_DEPTH
     partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = orders.repartitionByRange(partitions, "tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
     return dealt.mapInArrow(run, "a long, b long, equal int")

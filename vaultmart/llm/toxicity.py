@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultmart.llm.language import fold
+from vaultmart.session import stored
 
 #: Labelled texts that a model learns from at most, chosen by a hash of their ids.
 MAX_LABELLED = 10_000
@@ -201,17 +202,23 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = _WORD.findall((text.as_py() or "").lower())
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                words, before, after, toxic = [], [], [], []
+                for text, label in zip(part.column(0), part.column(1).to_pylist()):
+                    if own := _WORD.findall((text.as_py() or "").lower()):
+                        words += own
+                        before += ["", *own[:-1]]
+                        after += [*own[1:], ""]
+                        toxic += [label] * len(own)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words, pa.string()), pa.array(["", *words[:-1]][: len(words)], pa.string()),
-                     pa.array([*words[1:], ""][: len(words)], pa.string()), pa.array([toxic] * len(words), pa.int32())],
+                    [pa.array(words, pa.string()), pa.array(before, pa.string()), pa.array(after, pa.string()), pa.array(toxic, pa.int32())],
                     ["word", "before", "after", "toxic"],
                 )
 
     words = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "word string, before string, after string, toxic int")
     places = words.select("word", F.xxhash64("before", "after").alias("place"), "toxic").distinct()
-    counts = places.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
+    counts = stored(places.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")), "words")
     stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
     terms = counts.select(F.explode(F.array_compact(F.array("word", *stems))).alias("term"), "toxic", "other")
     terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic > 0")
@@ -260,9 +267,9 @@ def hit_features(docs: DataFrame, terms: dict[str, float], id_col: str = "doc_id
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from the texts of ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic)."""
     chosen = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    labelled = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled")
     terms = learn_terms(labelled)
-    rows = hit_features(labelled, terms).join(chosen, "doc_id").select("features", "toxic").collect()
+    rows = hit_features(labelled, terms).join(labelled.select("doc_id", "toxic"), "doc_id").select("features", "toxic").collect()
     features = np.array([row.features for row in rows]).reshape(-1, HitScorer.FEATURES)
     toxic = np.array([row.toxic for row in rows], float)
     if len(set(toxic.tolist())) < 2:
