@@ -38,6 +38,8 @@ MAX_LABELLED = 10_000
 #: Terms of the lexicon at most, and how surely each must be tied to toxic texts (log-likelihood ratio).
 MAX_TERMS = 2_000
 LEAST_EVIDENCE = 10.0
+#: Share of a term's occurrences that are in toxic texts, at least.
+LEAST_SHARE = 0.75
 #: Letters of the word beginnings that are tried as terms.
 STEMS = (4, 5, 6)
 #: Words on either side of a hit that are its context.
@@ -230,7 +232,7 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
     part = lambda count, own, expected: F.when(F.col(count) > 0, F.col(count) * F.log(own / expected)).otherwise(0.0)
     evidence = part("toxic", share, usual) + part("other", 1 - share, 1 - usual)
     weight = F.log((F.col("toxic") + 0.5) / (total[0] + 1)) - F.log((F.col("other") + 0.5) / (total[1] + 1))
-    chosen = terms.where((evidence >= LEAST_EVIDENCE) & (share >= 0.5)).select("term", weight.alias("weight"), evidence.alias("evidence"))
+    chosen = terms.where((evidence >= LEAST_EVIDENCE) & (share >= LEAST_SHARE)).select("term", weight.alias("weight"), evidence.alias("evidence"))
     return {row.term: row.weight for row in chosen.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect()}
 
 
