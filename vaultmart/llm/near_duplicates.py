@@ -8,9 +8,9 @@ documents whose signatures share a prefix lie side by side.
 How deep a tree is searched depends on how crowded it is there. In a region of
 at most ``REGION`` documents with a common prefix, all neighbours become
 candidates. A crowded region is parted by longer prefixes until its parts are
-small; its documents are compared with their nearest neighbours in the order,
-and at every depth with the region's centre, the document that shares the
-most prefixes. That finds the original among thousands of edited copies, which
+small; its documents keep the likeliest of their neighbours in the order, and
+are compared at every depth with the region's centre, the document that
+shares the most prefixes. That finds the original among thousands of edited copies, which
 resemble it more than each other.
 
 Candidates whose signatures differ too much are left out; links are confirmed
@@ -47,8 +47,14 @@ LEAST_DEPTH = 2
 MOST_DEPTH = 8
 #: Neighbours in an order that a document is compared with; larger regions count as crowded.
 REGION = 16
+#: Partners that a document of a crowded region keeps from among its neighbours in an order.
+CROWDED_PARTNERS = 4
 #: Equal hashes that a candidate needs. A pair at the threshold has fewer about three times in a million.
 LEAST_EQUAL = HASHES // 2
+#: Size of the bit map that picks the documents whose full sets are needed, 2 MB. A fuller one picks more than needed.
+BITS = 1 << 24
+
+FOUND = ["a", "b", "equal", "tree", "key"]
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -104,67 +110,96 @@ def sorted_orders(classes: DataFrame) -> DataFrame:
     return rows.select("tree", "doc_id", "n_shingles", key.alias("key"))
 
 
+def likeliest_of_each(a: np.ndarray, b: np.ndarray, equal: np.ndarray) -> np.ndarray:
+    """Flag the pairs that are among the ``CROWDED_PARTNERS`` likeliest of either end."""
+    ends, both = np.concatenate([a, b]), np.concatenate([equal, equal])
+    order = np.lexsort((-both, ends))
+    ends = ends[order]
+    first = np.searchsorted(ends, ends)
+    chosen = order[np.arange(len(ends)) - first < CROWDED_PARTNERS]
+    keep = np.zeros(len(a), bool)
+    keep[chosen % max(len(a), 1)] = True
+    return keep
+
+
 def neighbours(orders: DataFrame) -> DataFrame:
-    """Compare documents that stand close in an order and share its first hashes: (a, b, equal)."""
+    """Compare documents that stand close in an order and share its first hashes.
+
+    Returns rows (a, b, equal) for pairs that may be links, and rows
+    (a, tree, key) for the documents of crowded regions. A pair at the border
+    of two partitions is left to the other trees.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            fresh = len(batch)
             if held is not None:
                 table = pa.concat_tables([held, table])
-            table = table.combine_chunks()
+            old = len(table) - len(batch)
             held = table.slice(max(0, len(table) - REGION))
             keys = np.frombuffer(b"".join(table["key"].to_pylist()), np.uint16).reshape(-1, HASHES)
             tree, ids, sizes = (table[c].to_numpy() for c in ("tree", "doc_id", "n_shingles"))
-            old = len(table) - fresh
-            alive = np.arange(len(table))
+            apart = (keys[1:, :LEAST_DEPTH] != keys[:-1, :LEAST_DEPTH]).any(axis=1) | (tree[1:] != tree[:-1])
+            starts = np.flatnonzero(np.concatenate([[True], apart]))
+            lengths = np.diff(np.append(starts, len(table)))
+            region, crowded = np.repeat(np.arange(len(starts)), lengths), np.repeat(lengths > REGION, lengths)
+            found = []
             for k in range(1, REGION + 1):
-                # Rows are sorted, so a row that shares no prefix with the k-th next shares none with later ones.
-                alive = alive[alive + k < len(table)]
-                same = tree[alive] == tree[alive + k]
-                for depth in range(LEAST_DEPTH):
-                    same &= keys[alive, depth] == keys[alive + k, depth]
-                alive = alive[same]
-                a = alive[alive + k >= old]
+                a = np.arange(max(old - k, 0), len(table) - k)
+                a = a[region[a] == region[a + k]]
                 if not len(a):
-                    continue
+                    break
                 b = a + k
                 small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
                 equal = (keys[a] == keys[b]).sum(axis=1)
                 good = (equal >= LEAST_EQUAL) & (100 * small >= LINK_PERCENT * large)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(ids[a], ids[b])[good]), pa.array(np.maximum(ids[a], ids[b])[good]),
-                     pa.array(equal[good].astype(np.int32))], ["a", "b", "equal"],
-                )
+                found.append(np.stack([a[good], b[good], equal[good]]))
+            a, b, equal = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+            keep = ~crowded[a]
+            keep[~keep] = likeliest_of_each(a[~keep], b[~keep], equal[~keep])
+            a, b, equal = a[keep], b[keep], equal[keep]
+            none = pa.nulls
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b])), pa.array(equal.astype(np.int32)),
+                 none(len(a), pa.int32()), none(len(a), pa.binary())], FOUND,
+            )
+            rows = np.flatnonzero(crowded[old:]) + old
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[rows]), none(len(rows), pa.int64()), none(len(rows), pa.int32()), pa.array(tree[rows]),
+                 pa.array([keys[row, :MOST_DEPTH].tobytes() for row in rows], pa.binary())], FOUND,
+            )
 
     partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = orders.repartitionByRange(partitions, "tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
-    return dealt.mapInArrow(run, "a long, b long, equal int")
+    return dealt.mapInArrow(run, "a long, b long, equal int, tree int, key binary")
 
 
-def centres(classes: DataFrame, orders: DataFrame) -> DataFrame:
-    """Pair the documents of every crowded region, at every depth, with the region's centre: (a, b, equal)."""
+def centres(classes: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Pair the documents of every crowded region, at every depth, with the region's centre: (a, b, equal).
+
+    ``crowded`` has (doc_id, tree, key) for the documents of such regions.
+    """
     depths = F.explode(F.sequence(F.lit(LEAST_DEPTH), F.lit(MOST_DEPTH))).alias("depth")
-    prefix = lambda depth: F.xxhash64(F.substring("key", F.lit(1), 2 * depth))
-    crowded = (
-        orders.groupBy("tree", prefix(F.lit(LEAST_DEPTH)).alias("top")).count().where(F.col("count") > REGION).drop("count")
-    )
-    rows = orders.select("tree", "doc_id", "key", prefix(F.lit(LEAST_DEPTH)).alias("top")).join(crowded, ["tree", "top"], "left_semi")
-    rows = rows.select("tree", "doc_id", "key", depths)
-    rows = stored(rows.select("tree", "depth", "doc_id", prefix(F.col("depth")).alias("prefix")), "regions")
+    rows = crowded.select("tree", "doc_id", "key", depths)
+    rows = rows.select("tree", "depth", "doc_id", F.xxhash64(F.substring("key", F.lit(1), 2 * F.col("depth"))).alias("prefix"))
     region = ["tree", "depth", "prefix"]
     sizes = rows.groupBy(*region).agg(F.count("*").alias("size")).where(F.col("size") > REGION)
     scores = rows.join(sizes, region).groupBy("doc_id").agg(F.sum("size").alias("score"))
+    # Scores within a few percent count as equal, and each region draws among the best, so a document meets several.
+    band = F.round(F.log2("score") * 16).alias("band")
     ranked = rows.join(scores, "doc_id").groupBy(*region).agg(
-        F.max(F.struct("score", F.col("doc_id").alias("centre"))).alias("best"), F.count("*").alias("size")
+        F.max(F.struct(band, F.xxhash64(*region, "doc_id").alias("draw"), F.col("doc_id").alias("centre"))).alias("best"),
+        F.count("*").alias("size"),
     )
     chosen = ranked.where(F.col("size") > REGION).select(*region, F.col("best.centre").alias("centre"))
     pairs = rows.join(chosen, region).where("doc_id != centre").select(
         F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")
     ).distinct()
-    a = classes.select(F.col("doc_id").alias("a"), F.col("signature").alias("signature_a"), F.col("n_shingles").alias("n_a"))
-    b = classes.select(F.col("doc_id").alias("b"), F.col("signature").alias("signature_b"), F.col("n_shingles").alias("n_b"))
+    signatures = classes.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
+    side = lambda name: signatures.select(
+        F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"), F.col("n_shingles").alias(f"n_{name}")
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,21 +210,36 @@ def centres(classes: DataFrame, orders: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(equal)], ["a", "b", "equal"])
 
     close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * LINK_PERCENT
-    compared = pairs.join(a, "a").join(b, "b").where(close).select("a", "b", "signature_a", "signature_b")
+    compared = pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b", "signature_a", "signature_b")
     return compared.mapInArrow(run, "a long, b long, equal int").where(F.col("equal") >= LEAST_EQUAL)
 
 
-def shingles_of(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, shingles): each document's full set as sorted 64-bit hashes."""
+def id_bits(ids: DataFrame) -> np.ndarray:
+    """Mark the hashes of ``ids`` (doc_id) in a bit map of fixed size, which lets most other documents be passed over."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    words = ids.select((place / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))").alias("bit"))
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bits = np.zeros(BITS // 64, np.int64)
+    bits[rows["word"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
+    return bits
+
+
+def shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Return (doc_id, shingles), full sets as sorted 64-bit hashes, of the documents in ``ids`` and maybe a few others."""
+    bits = docs.sparkSession.sparkContext.broadcast(id_bits(ids))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITS)).alias("place")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(2).to_numpy()
+            marked = bits.value[place >> 6] >> (place & 63) & 1
+            batch = batch.filter(pa.array(marked.astype(bool)))
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 sets = [shingles.tobytes() for _, shingles in text_shingles(part.column(1))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
+    return docs.select("doc_id", "text", place).mapInArrow(run, "doc_id long, shingles binary")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -218,12 +268,13 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     filled = every.where("n_shingles > 0")
     firsts = stored(filled.groupBy(*identity).agg(F.min("doc_id").alias("class_id")), "classes")
     classes = filled.join(firsts.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    orders = sorted_orders(classes)
-    found = neighbours(orders).unionByName(centres(classes, orders))
+    near = stored(neighbours(sorted_orders(classes)), "neighbours")
+    crowded = near.where("key IS NOT NULL").select(F.col("a").alias("doc_id"), "tree", "key")
+    found = near.where("key IS NULL").select("a", "b", "equal").unionByName(centres(classes, crowded))
     found = stored(found.groupBy("a", "b").agg(F.max("equal").alias("equal")), "candidates")
 
     ends = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingles_of(docs.select("doc_id", "text").join(ends, "doc_id", "left_semi")), "shingles")
+    sets = stored(shingles_of(docs, ends), "shingles")
     both = found.select(F.col("a").alias("of"), "b", "equal").unionByName(found.select(F.col("b").alias("of"), F.col("a").alias("b"), "equal"))
     likeliest = both.groupBy("of").agg(F.max(F.struct("equal", (-F.col("b")).alias("b"))).alias("best"))
     likeliest = likeliest.select("of", (-F.col("best.b")).alias("b")).select(
