@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vaultmart.llm.pretokens import PieceEncoder, ids_column, worker_encoder
-from vaultmart.session import run_dir
+from vaultmart.session import run_dir, stored
 
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 17
@@ -160,6 +160,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     partitions = partitions.select("partition", before(Window.orderBy("partition")).alias("base"))
     starts = sizes.select("partition", "number", before(Window.partitionBy("partition").orderBy("number")).alias("offset"))
     starts = starts.join(partitions, "partition").select("partition", "number", (F.col("base") + F.col("offset")).alias("start"))
+    # One small row per file; once stored, Spark knows its size and sends it to the ids, not the ids to it.
+    starts = stored(starts, "file-starts")
     rows = files.mapInArrow(documents, "partition long, number long, doc_id long, within long, ids binary")
     return rows.join(starts, ["partition", "number"]).select("doc_id", (F.col("start") + F.col("within")).alias("start"), "ids")
 
