@@ -21,7 +21,7 @@ from vaultmart.llm.words import blocks, polynomial
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = range(5)
 
 #: Pieces that a task remembers at most before it starts afresh.
-MAX_KNOWN = 2_000_000
+MAX_KNOWN = 1_000_000
 
 _ONE_LETTER = np.array([ord(c) for c in "stmd"], np.uint32)
 _TWO_LETTERS = [(ord(a), ord(b)) for a, b in ("re", "ve", "ll")]

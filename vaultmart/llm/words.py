@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one block holds at most, unless a single text is longer.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _UPPER = np.arange(256)
 _UPPER = (_UPPER >= 65) & (_UPPER <= 90)
