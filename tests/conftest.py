@@ -11,7 +11,7 @@ from vaultmart.session import build_session
 def spark():
     session = build_session("local[4]", 8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vaultmart-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vaultmart-test-"))
     yield session
 
 

@@ -3,8 +3,9 @@
 A line row is keyed by (extracted_at, row_id). Exact repeats of a row inside
 one extract collapse to one. A pair is rejected when any of its rows lacks a
 key column, or when its rows disagree in any column (NULL equal to NULL).
-Both tests run in one partial aggregation per pair: the smallest and largest
-row (as structs) are equal exactly when all rows of the pair are equal.
+Both tests run in one partial aggregation per pair: its rows agree when the
+smallest and largest hash of their values are equal. Beside the hashes, only
+the columns that a job asks for are grouped and shuffled.
 """
 
 from __future__ import annotations
@@ -19,25 +20,31 @@ KEY_COLUMNS = ["row_id", "order_id", "order_date", "customer_id"]
 VALUE_COLUMNS = [c for c in LINE_COLUMNS if c not in PAIR]
 
 
-def line_pairs(lines: DataFrame) -> DataFrame:
-    """One row per (extracted_at, row_id) with its copy count, reason and representative row."""
+def row_hash():
+    """Hash a row's values; which of them are NULL counts too, as hashing alone skips NULLs."""
+    nulls = sum((F.col(c).isNull().cast("int") * F.lit(1 << i) for i, c in enumerate(VALUE_COLUMNS)), F.lit(0))
+    return F.xxhash64(nulls, *VALUE_COLUMNS)
+
+
+def line_pairs(lines: DataFrame, *extra) -> DataFrame:
+    """One row per (extracted_at, row_id) with its copy count, the reason to reject it, and ``extra`` aggregates."""
     missing = F.greatest(*[F.col(c).isNull().cast("int") for c in KEY_COLUMNS])
-    groups = lines.groupBy(*PAIR).agg(
+    groups = lines.withColumn("_hash", row_hash()).groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(missing).alias("_missing"),
-        F.min(F.struct(*VALUE_COLUMNS)).alias("_lo"),
-        F.max(F.struct(*VALUE_COLUMNS)).alias("_hi"),
+        F.min("_hash").alias("_lo"),
+        F.max("_hash").alias("_hi"),
+        *extra,
     )
     reason = (F.when(F.col("_missing") == 1, F.lit("missing_key"))
-              .when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.lit("conflict")))
+              .when(F.col("_lo") != F.col("_hi"), F.lit("conflict")))
     return groups.withColumn("reason", reason)
 
 
 def staged_lines(lines: DataFrame) -> DataFrame:
     """Valid line rows, one per (extracted_at, row_id), in sheet column order."""
-    pairs = line_pairs(lines).where(F.col("reason").isNull())
-    return pairs.select(*[F.col(f"_lo.{c}").alias(c) if c in VALUE_COLUMNS else F.col(c)
-                          for c in LINE_COLUMNS])
+    pairs = line_pairs(lines, *[F.first(c).alias(c) for c in VALUE_COLUMNS])
+    return pairs.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -80,8 +87,8 @@ def collapsed_lines(lines: DataFrame) -> DataFrame:
 
     Exact repeats collapse; for a conflicting pair the smallest row stands in.
     """
-    return line_pairs(lines).select(*[F.col(f"_lo.{c}").alias(c) if c in VALUE_COLUMNS else F.col(c)
-                                      for c in LINE_COLUMNS])
+    rows = lines.groupBy(*PAIR).agg(F.min(F.struct(*VALUE_COLUMNS)).alias("_row"))
+    return rows.select(*[F.col(f"_row.{c}").alias(c) if c in VALUE_COLUMNS else F.col(c) for c in LINE_COLUMNS])
 
 
 def extract_ordinals(sheet: DataFrame) -> DataFrame:
@@ -103,17 +110,16 @@ def stage_extracts(sheets, store) -> DataFrame:
     """
     def merge(table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
         stored = store.read(table)
-        versions = store._committed(table)
-        next_no = int(versions[-1].split("-")[0]) + 1 if versions else 1
         if stored is not None:
-            fresh = rows.join(stored.select(*keys).distinct(), keys, "left_anti")
+            known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+            fresh = rows.join(known, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
             if fresh.limit(1).count() == 0:
                 return stored
             rows = stored.unionByName(fresh)
-        store.write(rows, table, next_no)
+        store.write(rows, table, store.next_version(table))
         return store.read(table)
 
     merge("quarantine_lines", quarantined_rows(sheets.lines), ["extracted_at", "row_id"])
-    merge("stage_returns", staged_returns(sheets.returns).distinct(), ["extracted_at", "order_id", "status"])
+    merge("stage_returns", staged_returns(sheets.returns), ["extracted_at", "order_id", "status"])
     merge("stage_managers", sheets.managers.distinct(), ["extracted_at", "region", "manager", "sheet_row"])
     return merge("stage_lines", staged_lines(sheets.lines), ["extracted_at", "row_id"])
