@@ -43,12 +43,15 @@ def ship_days_model(star: Star, split_at: dt.datetime = dt.datetime(2015, 7, 6),
     data = labelled_lines(star).fillna("(none)", subset=FEATURES)
     train = data.where(F.col("order_date") < ts_literal(split_at))
     test = data.where(F.col("order_date") >= ts_literal(split_at))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in FEATURES]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in FEATURES], outputCol="features")
+    indexed = [f"{c}_ix" for c in FEATURES]
+    indexer = StringIndexer(inputCols=FEATURES, outputCols=indexed, handleInvalid="keep",
+                            stringOrderType="alphabetAsc").fit(train)
+    # A split needs a bin for each value of a feature, and one for values not seen in training.
+    bins = max(32, *(len(labels) + 1 for labels in indexer.labelsArray))
+    assembler = VectorAssembler(inputCols=indexed, outputCol="features")
     tree = DecisionTreeRegressor(featuresCol="features", labelCol="label", leafCol="leaf",
-                                 maxDepth=depth, maxBins=128, minInstancesPerNode=min_leaf, seed=seed)
-    fitted = Pipeline(stages=[*indexers, assembler, tree]).fit(train)
+                                 maxDepth=depth, maxBins=bins, minInstancesPerNode=min_leaf, seed=seed)
+    fitted = Pipeline(stages=[indexer, assembler, tree]).fit(train)
     medians = (fitted.transform(train).groupBy("leaf")
                .agg(F.percentile("label", 0.5).alias("_median")))
     return (fitted.transform(test).join(F.broadcast(medians), "leaf", "left")

@@ -78,9 +78,15 @@ class Warehouse:
 
     # ------------------------------------------------------------ refresh
     def refresh(self, sheets: Sheets) -> None:
-        """Load, in time order, every extract of ``sheets`` not loaded yet."""
-        extracts = [r[0] for r in sheets.lines.select("extracted_at").distinct()
-                    .orderBy("extracted_at").collect() if r[0] is not None]
+        """Load, in time order, every extract of ``sheets`` not loaded yet.
+
+        An extract counts if any of its sheets has rows, so one without order
+        lines is refused, not passed over.
+        """
+        times = sheets.lines.select("extracted_at")
+        for sheet in (sheets.returns, sheets.managers):
+            times = times.unionByName(sheet.select("extracted_at").distinct())
+        extracts = [r[0] for r in times.distinct().orderBy("extracted_at").collect() if r[0] is not None]
         done = self.loaded_extracts()
         for at in extracts:
             if at in done:
@@ -97,9 +103,11 @@ class Warehouse:
         managers = sheets.managers.where(F.col("extracted_at") == lit_at)
 
         # 1. stage
-        staged = self._put(staged_lines(lines), "stage_lines", load_no)
-        if staged.limit(1).count() == 0:
+        valid = staged_lines(lines)
+        if not self.store.has_version("stage_lines", load_no) and valid.limit(1).count() == 0:
+            # Nothing is written for a refused extract, so a corrected one can still be loaded.
             raise ValueError(f"extract {at} has no valid lines; refusing an empty snapshot")
+        staged = self._put(valid, "stage_lines", load_no)
         self._put(quarantined_rows(lines), "quarantine_lines", load_no)
         returns = self._put(staged_returns(returns), "stage_returns", load_no)
         managers = self._put(managers, "stage_managers", load_no)
