@@ -27,6 +27,7 @@ def small(data_root):
 
 def duck(folder):
     con = duckdb.connect()
-    for name in ("order_lines", "order_returns", "region_managers"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for name in ("order_lines", "order_returns", "region_managers", "product_prices"):
+        if os.path.exists(f"{folder}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con

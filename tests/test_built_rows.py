@@ -52,6 +52,17 @@ def built(data_root, tmp_path_factory):
         schema = pq.read_schema(f"{data_root}/sf0.001/{name}.parquet")
         pq.write_table(pa.Table.from_pandas(frame, schema=schema, preserve_index=False),
                        folder / f"{name}.parquet")
+    # Made-up prices: 1 goes up and back, 2 loses its price and is missing once, 3 only changes its name.
+    times = sorted(lines["extracted_at"].dropna().unique())[:3]
+    rows = [(1, "a", 5.0, 0), (1, "a", 6.0, 1), (1, "a", 5.0, 2), (1, "a", 5.0, 2), (2, "b", 7.0, 0), (2, "b", None, 2),
+            (3, "c", 1.0, 0), (3, "C", 1.0, 1)]
+    prices = pd.DataFrame([
+        {"article_id": i, "product_name": n, "unit_price": p, "product_base_margin": 0.4, "extracted_at": times[t]}
+        for i, n, p, t in rows
+    ])
+    schema = pq.read_schema(f"{data_root}/sf0.001/product_prices.parquet")
+    pq.write_table(pa.Table.from_pandas(prices.reindex(columns=schema.names), schema, preserve_index=False),
+                   folder / "product_prices.parquet")
     return str(folder)
 
 

@@ -401,3 +401,15 @@ def load_order_extracts(spark: SparkSession, folder: str, root: str | None = Non
 def ship_days_model(spark: SparkSession, folder: str) -> DataFrame:
     from vaultmart.plans import model
     return model.ship_days_model(star_of(spark, folder))
+
+
+def customer_first_last_order(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import histories
+
+    return histories.customer_first_last_order(read_sheets(spark, folder).lines)
+
+
+def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import histories
+
+    return histories.product_price_changes(spark.read.parquet(f"{folder}/product_prices.parquet"))
