@@ -4,7 +4,9 @@ import hashlib
 import os
 import re
 from collections import defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -102,6 +104,23 @@ def test_near_duplicates_find_the_original_of_many_copies(spark):
     assert {row.component_id for row in found.collect()} == {0}
 
 
+def test_near_duplicates_miss_no_link_between_unconnected_documents(spark):
+    draw = np.random.default_rng(5)
+    base = draw.integers(1, 2**63, 60, dtype=np.uint64)
+    sets = {i: np.unique(np.concatenate([draw.permutation(base)[: 60 - i % 14], draw.integers(1, 2**63, i % 11, dtype=np.uint64)])) for i in range(80)}
+    sets[80] = base[:1]
+    part = lambda i: 0 if i < 30 else i
+    rows = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in sets.items()], "doc_id long, shingles binary")
+    parts = spark.createDataFrame([(i, part(i)) for i in sets], "id long, component long")
+    found = {tuple(row) for row in near_duplicates.unconnected_candidates(rows, parts).collect()}
+    for a, b in combinations(sets, 2):
+        common = len(np.intersect1d(sets[a], sets[b]))
+        if part(a) == part(b):
+            assert (a, b) not in found
+        elif 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+            assert (a, b) in found
+
+
 def test_decontamination_finds_every_shared_passage(spark):
     words = [f"w{i}" for i in range(40)]
     texts = {

@@ -17,6 +17,11 @@ Candidates whose signatures differ too much are left out; links are confirmed
 on the full sets, first each document's likeliest one, then all those between
 documents that are not connected yet. Classes are joined by the links.
 
+The orders can miss a document of a crowded region that is close to very few of
+the others. So these documents go through an exact search too: with all shingles
+in one order, rare ones first, two linked sets have a common shingle near the
+start of both. Only documents that are not connected yet are compared.
+
 A document without words is linked with nothing; one with fewer words than a
 shingle has all of them as its only shingle. Ids must be unique longs. Other
 columns are not read.
@@ -53,6 +58,8 @@ CROWDED_PARTNERS = 4
 LEAST_EQUAL = HASHES // 2
 #: Size of the bit map that picks the documents whose full sets are needed, 2 MB. A fuller one picks more than needed.
 BITS = 1 << 24
+#: Counters of the histogram by which shingles are ordered, 16 MB. With fewer, more pairs are compared, but none is lost.
+COUNTERS = 1 << 22
 
 FOUND = ["a", "b", "equal", "tree", "key"]
 
@@ -261,6 +268,65 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "src long, dst long")
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """Count the shingles of ``sets`` (shingles) in a histogram of fixed size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for shingles in batch.column(0):
+                np.add.at(counts, np.frombuffer(shingles.as_buffer(), np.uint64) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(counts)
+        for at in range(0, len(used), 100_000):
+            part = used[at : at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], ["counter", "n"])
+
+    # Shingles that occur once stay at zero.
+    rows = sets.select("shingles").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    rows = rows.select(F.col("counter").cast("int"), F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).where("n > 1").toPandas()
+    counts = np.zeros(COUNTERS, np.int32)
+    counts[rows["counter"].to_numpy(int)] = rows["n"].to_numpy(np.int32)
+    return counts
+
+
+def unconnected_candidates(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pair all documents of different parts whose sets may be alike enough: (src, dst).
+
+    ``sets`` has (doc_id, shingles), ``parts`` the (id, component) of each of these documents.
+    Linked sets have 3/7 of the sum of their sizes in common. So their first common shingle, in
+    any order of all shingles, has at least as many places from it to the end of either set.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, part, shingles in zip(*batch.columns):
+                shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
+                size = len(shingles)
+                often = counts.value[shingles % np.uint64(COUNTERS)]
+                first = np.lexsort((shingles, often))[: size - -(-LINK_PERCENT * size // 100) + 1]
+                places = np.flatnonzero(often[first])
+                same = lambda x: pa.array(np.full(len(places), x.as_py() if isinstance(x, pa.Scalar) else x, np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles[first[places]].view(np.int64)), same(doc_id), same(part), same(size), pa.array(size - places)],
+                    ["shingle", "doc_id", "part", "size", "left"],
+                )
+
+    known = sets.join(parts.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "component", "shingles")
+    rows = stored(known.mapInArrow(run, "shingle long, doc_id long, part long, size long, left long"), "rare-shingles")
+    # Most documents with a common shingle are connected already, so only those outside the largest part look for partners.
+    shared = rows.groupBy("shingle", "part").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "part")).alias("largest"), F.count("*").alias("n_parts")
+    ).where("n_parts > 1").select("shingle", F.col("largest.part").alias("largest"))
+    rows = rows.join(shared, "shingle")
+    one, other = rows.where("part != largest").alias("one"), rows.alias("other")
+    enough = F.least("one.left", "other.left") * (100 + LINK_PERCENT) >= (F.col("one.size") + F.col("other.size")) * LINK_PERCENT
+    pairs = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.part") != F.col("other.part")) & enough)
+    return pairs.select(
+        F.least("one.doc_id", "other.doc_id").alias("src"), F.greatest("one.doc_id", "other.doc_id").alias("dst")
+    ).distinct()
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """Return (doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id long, text)."""
     every = stored(sketches(docs), "signatures")
@@ -273,7 +339,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     found = near.where("key IS NULL").select("a", "b", "equal").unionByName(centres(classes, crowded))
     found = stored(found.groupBy("a", "b").agg(F.max("equal").alias("equal")), "candidates")
 
-    ends = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    in_crowds = crowded.select("doc_id").distinct()
+    ends = stored(found.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(in_crowds).distinct(), "compared")
     sets = stored(shingles_of(docs, ends), "shingles")
     both = found.select(F.col("a").alias("of"), "b", "equal").unionByName(found.select(F.col("b").alias("of"), F.col("a").alias("b"), "equal"))
     likeliest = both.groupBy("of").agg(F.max(F.struct("equal", (-F.col("b")).alias("b"))).alias("best"))
@@ -286,7 +353,13 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     part = lambda name: parts.select(F.col("id").alias(name), F.col("component").alias(f"part_{name}"))
     apart = found.join(part("a"), "a").join(part("b"), "b").where("part_a != part_b")
     more = stored(confirm(apart.select(F.col("a").alias("src"), F.col("b").alias("dst")), sets), "links")
-    joined = connected_components(ends.withColumnRenamed("doc_id", "id"), links.unionByName(more))
+    links = links.unionByName(more)
+    joined = stored(connected_components(ends.withColumnRenamed("doc_id", "id"), links), "components")
+
+    rest = unconnected_candidates(sets.join(in_crowds, "doc_id", "left_semi"), joined)
+    missed = stored(confirm(rest, sets), "links")
+    if not missed.isEmpty():
+        joined = connected_components(ends.withColumnRenamed("doc_id", "id"), links.unionByName(missed))
 
     groups = firsts.join(joined.withColumnRenamed("id", "class_id"), "class_id", "left")
     groups = groups.select(*identity, F.coalesce("component", "class_id").alias("component_id"))
