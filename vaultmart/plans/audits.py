@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.expressions import MONEY, days_between, money_sum, ts_literal
-from vaultmart.plans.staging import (VALUE_COLUMNS, collapsed_lines, extract_ordinals, invalid_lines,
-                                     latest_extract)
+from vaultmart.plans.staging import (VALUE_COLUMNS, collapsed_lines, extract_ordinals, latest_extract,
+                                     quarantined_rows)
+from vaultmart.sources.store import TableStore
 from vaultmart.sources.tables import Sheets
 
 
@@ -77,9 +78,11 @@ def check_foreign_keys(sheets: Sheets) -> DataFrame:
     return orphan_returns.unionByName(orphan_regions)
 
 
-def invalid_order_lines(sheets: Sheets) -> DataFrame:
-    """Rejected (extracted_at, row_id) pairs with reason and row count."""
-    return invalid_lines(sheets.lines)
+def invalid_order_lines(sheets: Sheets, store: TableStore) -> DataFrame:
+    """Write the rejected rows to ``quarantine_lines``; rejected (extracted_at, row_id) pairs with reason and row count."""
+    store.write(quarantined_rows(sheets.lines), "quarantine_lines", store.next_version("quarantine_lines"))
+    rejected = store.read("quarantine_lines")
+    return rejected.groupBy("extracted_at", "row_id", "reason").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _latest_collapsed(sheets: Sheets) -> tuple[DataFrame, object]:

@@ -13,13 +13,12 @@ def export_wide_sales(wide: DataFrame, store: TableStore, table: str = "wide_sal
 
     Readers take the newest committed version, so they see either the old
     export or the new one, never a mix. Rows are clustered by partition
-    before writing, so each task writes few files.
+    before writing, so each task writes few files; a large month is split
+    among several tasks.
     """
     shaped = (wide.withColumn("year", F.year("order_date")).withColumn("month", F.month("order_date"))
-              .repartition("year", "month"))
-    versions = store._committed(table)
-    next_no = int(versions[-1].split("-")[0]) + 1 if versions else 1
-    store.write(shaped, table, next_no, partition_by=["year", "month"])
+              .hint("rebalance", F.col("year"), F.col("month")))
+    store.write(shaped, table, store.next_version(table), partition_by=["year", "month"])
     return (store.read(table).groupBy(F.col("year").cast("int").alias("year"),
                                       F.col("month").cast("int").alias("month"))
             .agg(F.count(F.lit(1)).alias("row_count")))

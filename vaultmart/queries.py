@@ -314,8 +314,12 @@ def reconcile_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
     return parties.reconcile_customer_ids(read_sheets(spark, folder))
 
 
-def invalid_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _audits().invalid_order_lines(read_sheets(spark, folder))
+def invalid_order_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Quarantine the rejected rows under ``root`` (a new folder unless given); the rejected pairs."""
+    from vaultmart.session import run_dir
+    from vaultmart.sources.store import TableStore
+    store = TableStore(spark, root or run_dir(spark, "quarantine"))
+    return _audits().invalid_order_lines(read_sheets(spark, folder), store)
 
 
 # ---------------------------------------------------------------- warehouse
