@@ -155,3 +155,16 @@ def returned_orders_by_manager(star: Star) -> DataFrame:
     return grouped.select("region", "manager", "orders", "returned_orders",
                           (F.col("returned_orders") / F.col("orders")).alias("return_rate"),
                           F.col("_returned_sales").cast("double").alias("returned_sales"))
+
+
+def manager_sales_by_month(star: Star) -> DataFrame:
+    """Sales, profit, orders and returned orders per region manager and month of the order date."""
+    lines = star.lines_with_order(columns=["order_id", "manager", "sales", "profit"])
+    # Sums per order come first, so that orders are counted without a distinct over all lines.
+    orders = lines.groupBy("manager", F.year("order_date").alias("year"), F.month("order_date").alias("month"),
+                           "order_id", "status").agg(money_total("sales").alias("_sales"), money_total("profit").alias("_profit"))
+    return orders.groupBy("manager", "year", "month").agg(
+        F.sum("_sales").cast("decimal(18,2)").alias("sales"),
+        F.sum("_profit").cast("decimal(18,2)").alias("profit"),
+        F.count("order_id").alias("orders"),
+        F.count_if(F.col("order_id").isNotNull() & (F.col("status") != "Delivered")).alias("returned_orders"))

@@ -1,7 +1,8 @@
 """Management reports over the current-state star schema.
 
-Each function takes a :class:`~vaultmart.plans.star.Star` and returns a lazy
-DataFrame with the report's columns. Money sums are exact decimals; the two
+Each function takes a :class:`~vaultmart.plans.star.Star`, or the
+:class:`~vaultmart.plans.mart.PublishedMart`, and returns a lazy DataFrame
+with the report's columns. Money sums are exact decimals; the two
 rounding rules of the reports are kept apart: whole numbers round ties to
 even, two-decimal figures round halves away from zero.
 """
@@ -21,7 +22,7 @@ DEC2 = "decimal(10,2)"
 
 def days_to_ship(star: Star) -> DataFrame:
     """Min, mean and max whole days from order to shipment per category and priority."""
-    lines = star.lines_with_order()
+    lines = star.lines_with_order(columns=["order_id", "product_category", "ship_date"])
     days = days_between("order_date", "ship_date")
     grouped = lines.groupBy("product_category", "order_priority").agg(
         F.min(days).alias("_min"), F.sum(days).alias("_sum"), F.count(days).alias("_n"),
@@ -41,7 +42,8 @@ def top_products(star: Star, n: int = 5) -> DataFrame:
     kept products. Ranking uses a per-category row limit that Spark applies
     before the shuffle, and the totals come from a separate partial aggregate.
     """
-    products = (star.lines(products=True).where(F.col("product_category").isNotNull())
+    columns = ["product_id", "product_name", "product_category", "sales"]
+    products = (star.lines(products=True, columns=columns).where(F.col("product_category").isNotNull())
                 .groupBy("product_id", "product_name", "product_category")
                 .agg(money_sum("sales").alias("_sales")))
     totals = products.groupBy("product_category").agg(F.sum("_sales").alias("_category_sales"))
@@ -67,7 +69,7 @@ def top_customers(star: Star, n: int = 3) -> DataFrame:
     Months pool across years. Group totals cover all customers and are
     rounded before the percentages divide by them.
     """
-    lines = (star.lines_with_order().drop(*[c for c in ("customer_name", "customer_segment")])
+    lines = (star.lines_with_order(columns=["order_id", "customer_id", "sales", "profit"])
              .join(star.dim_customer.select("customer_id", "customer_name", "customer_segment"),
                    "customer_id", "left"))
     base = (lines.withColumn("_month", F.month("order_date"))
@@ -109,12 +111,13 @@ ORDER_INFO_ELEMENTS = ["Order ID", "Order Date", "Order Priority", "Customer Nam
 def order_info(star: Star, order_id: int) -> DataFrame:
     """One order as (element, status, position) rows, one set per customer name and segment.
 
-    The order id filter reaches the Parquet scan, so a lookup reads only the
-    row groups that can hold the order.
+    On the published mart the order id filter reaches the Parquet scans, so a
+    lookup reads only the row groups that can hold the order. Raw sheets have
+    to be validated first, as a whole.
     """
     order = star.dim_order.where(F.col("order_id") == F.lit(order_id))
-    lines = (star.lines().where(F.col("order_id") == F.lit(order_id))
-             .drop("customer_name", "customer_segment")
+    lines = (star.lines(columns=["order_id", "customer_id", "ship_date", "sales", "profit"])
+             .where(F.col("order_id") == F.lit(order_id))
              .join(star.dim_customer.select("customer_id", "customer_name", "customer_segment"),
                    "customer_id", "left")
              .groupBy("order_id", "customer_name", "customer_segment")
@@ -142,7 +145,8 @@ def _weekly_base(star: Star) -> DataFrame:
     The running window has no partition key, which is safe because its input
     is an aggregate bounded by 53 weeks times the category tree.
     """
-    base = (star.lines_with_order()
+    columns = ["order_id", "product_category", "product_sub_category", "sales", "profit"]
+    base = (star.lines_with_order(columns=columns)
             .withColumn("week", F.weekofyear("order_date"))
             .groupBy("week", "product_category", "product_sub_category")
             .agg(money_sum("sales").alias("_sales"), money_sum("profit").alias("_profit")))
@@ -202,7 +206,7 @@ def profit_per_week_all_weeks(star: Star) -> DataFrame:
 
 def processing_time(star: Star) -> DataFrame:
     """Per order: the largest whole-day gap from order date to ship date over its lines."""
-    days = (star.lines_with_order()
+    days = (star.lines_with_order(columns=["order_id", "ship_date"])
             .groupBy("order_id").agg(F.max(days_between("order_date", "ship_date")).alias("processing_time")))
     return (star.dim_order.select("order_id").join(days, "order_id", "left")
             .select("order_id", F.col("processing_time").cast("int")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.plans import reports
+from vaultmart.plans.mart import PublishedMart
 from vaultmart.plans.star import Star
 
 ORDER_INFO_FUNCTION = """
@@ -24,7 +25,7 @@ WITH o AS (SELECT * FROM vm_dim_order WHERE order_id = wanted),
 g AS (
   SELECT l.order_id, c.customer_name, c.customer_segment, max(l.ship_date) AS ship,
          sum(CAST(l.sales AS DECIMAL(18,2))) AS s, sum(CAST(l.profit AS DECIMAL(18,2))) AS p
-  FROM vm_fact_lines l LEFT JOIN vm_dim_customer c ON c.customer_id = l.customer_id
+  FROM vm_shipped_lines l LEFT JOIN vm_dim_customer c ON c.customer_id = l.customer_id
   WHERE l.order_id = wanted
   GROUP BY l.order_id, c.customer_name, c.customer_segment),
 w AS (
@@ -50,7 +51,7 @@ RETURN
 WITH base AS (
   SELECT weekofyear(o.order_date) AS week, l.product_category, l.product_sub_category,
          sum(CAST(l.sales AS DECIMAL(18,2))) AS s, sum(CAST(l.profit AS DECIMAL(18,2))) AS p
-  FROM vm_fact_lines l LEFT JOIN vm_dim_order o ON o.order_id = l.order_id
+  FROM vm_product_lines l LEFT JOIN vm_dim_order o ON o.order_id = l.order_id
   GROUP BY 1, 2, 3),
 running AS (
   SELECT *, bround(sum(s) OVER w, 0) AS rs, bround(sum(p) OVER w, 0) AS rp FROM base
@@ -77,9 +78,12 @@ VIEWS = ["days_to_ship", "top_products", "top_customers"]
 FUNCTIONS = ["order_info", "profit_per_week"]
 
 
-def register_reports(spark: SparkSession, star: Star) -> None:
+def register_reports(spark: SparkSession, star: Star | PublishedMart) -> None:
     """Install the three report views and the two table functions in this session."""
-    star.lines().createOrReplaceTempView("vm_fact_lines")
+    star.lines(columns=["order_id", "customer_id", "ship_date", "sales", "profit"]
+               ).createOrReplaceTempView("vm_shipped_lines")
+    star.lines(columns=["order_id", "product_category", "product_sub_category", "sales", "profit"]
+               ).createOrReplaceTempView("vm_product_lines")
     star.dim_order.createOrReplaceTempView("vm_dim_order")
     star.dim_customer.createOrReplaceTempView("vm_dim_customer")
     reports.days_to_ship(star).createOrReplaceTempView("days_to_ship")

@@ -124,10 +124,10 @@ class Star:
         self.extract = extract if extract is not None else latest_extract(sheets.lines)
 
     def materialize(self, *names: str) -> "Star":
-        """Checkpoint the named inputs once, for jobs that read them many times."""
-        from vaultmart.session import checkpointed
+        """Store the named inputs once, for jobs that read them many times; each read takes only its columns."""
+        from vaultmart.session import stored
         for name in names:
-            self.__dict__[name] = checkpointed(getattr(self, name))
+            self.__dict__[name] = stored(getattr(self, name), name)
         return self
 
     # history-wide inputs
@@ -144,8 +144,7 @@ class Star:
     @cached_property
     def current_lines(self) -> DataFrame:
         """Kept lines of this extract, one per row id."""
-        return kept_lines(self.staged.where(F.col("extracted_at") == ts_literal(self.extract)),
-                          self.sheets.managers)
+        return self.kept_all.where(F.col("extracted_at") == ts_literal(self.extract))
 
     @cached_property
     def managers_all(self) -> DataFrame:
@@ -205,21 +204,23 @@ class Star:
                                  "shipping_id").drop("extracted_at")
 
     # facts
-    def lines(self, products: bool = False, shipments: bool = False, sales: bool = False) -> DataFrame:
-        """Fact rows of this extract carrying all line columns plus the ids asked for."""
-        return fact_lines_of(self.current_lines, self.manager_ids, self.sales_map if sales else None,
-                             self.product_map if products else None,
-                             self.shipment_map if shipments else None)
+    def lines(self, products: bool = False, shipments: bool = False, sales: bool = False,
+              columns: list[str] | None = None) -> DataFrame:
+        """Fact rows of this extract carrying all line columns (or just ``columns``) plus the ids asked for."""
+        df = fact_lines_of(self.current_lines, self.manager_ids, self.sales_map if sales else None,
+                           self.product_map if products else None,
+                           self.shipment_map if shipments else None)
+        return df if columns is None else df.select(*columns)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
         return self.lines(products=True, shipments=True, sales=True).select(*FACT_COLUMNS)
 
     def lines_with_order(self, products: bool = False, shipments: bool = False,
-                         sales: bool = False) -> DataFrame:
+                         sales: bool = False, columns: list[str] | None = None) -> DataFrame:
         """Fact rows with the order dimension's date, priority and status.
 
         The line's own order_date and order_priority give way to the order's.
         """
-        facts = self.lines(products, shipments, sales).drop(*ORDER_ATTRS)
+        facts = self.lines(products, shipments, sales, columns).drop(*ORDER_ATTRS)
         return facts.join(self.dim_order, "order_id", "left")

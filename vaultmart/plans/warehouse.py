@@ -8,7 +8,8 @@ has not loaded yet, in ascending ``extracted_at``. Per extract it
 3. loads the five hubs and the sales link, and their satellites,
 4. checks primary and foreign keys and reconciles the sales fact with the
    extract's lines, refusing to publish on any violation,
-5. publishes the current versions as the six mart tables.
+5. publishes the current versions as the six mart tables,
+6. installs the reports on them as SQL views and table functions.
 
 Every table write is a new committed version tagged with the load number, so
 a refresh stopped anywhere resumes with the first table that has no version
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from vaultmart.functions.expressions import hash_key, record_hash, ts_literal
 from vaultmart.functions.ids import dense_ids, spread_splits
 from vaultmart.operators.relational import join_on_tuple
-from vaultmart.plans import checks
+from vaultmart.plans import checks, sql_reports
+from vaultmart.plans.mart import PublishedMart
 from vaultmart.plans.staging import (kept_lines, quarantined_rows, staged_lines, staged_returns)
 from vaultmart.plans.star import (FACT_COLUMNS, PRODUCT_ATTRS, SHIPMENT_ATTRS, customers_by_extract,
                                   fact_lines_of, managers_by_extract, orders_by_extract,
@@ -88,6 +90,8 @@ class Warehouse:
             times = times.unionByName(sheet.select("extracted_at").distinct())
         extracts = [r[0] for r in times.distinct().orderBy("extracted_at").collect() if r[0] is not None]
         done = self.loaded_extracts()
+        if done:
+            self.install_reports()
         for at in extracts:
             if at in done:
                 continue
@@ -95,6 +99,11 @@ class Warehouse:
                 raise ValueError(f"extract {at} is older than the loaded {done[-1]}")
             self.load_extract(sheets, at, len(done) + 1)
             done.append(at)
+            self.install_reports()
+
+    def install_reports(self) -> None:
+        """Make the reports on the published mart callable in this session's SQL."""
+        sql_reports.register_reports(self.spark, PublishedMart(self.store))
 
     def load_extract(self, sheets: Sheets, at, load_no: int) -> None:
         lit_at = ts_literal(at)
@@ -108,7 +117,7 @@ class Warehouse:
             # Nothing is written for a refused extract, so a corrected one can still be loaded.
             raise ValueError(f"extract {at} has no valid lines; refusing an empty snapshot")
         staged = self._put(valid, "stage_lines", load_no)
-        self._put(quarantined_rows(lines), "quarantine_lines", load_no)
+        rejected = self._put(quarantined_rows(lines), "quarantine_lines", load_no)
         returns = self._put(staged_returns(returns), "stage_returns", load_no)
         managers = self._put(managers, "stage_managers", load_no)
         kept = kept_lines(staged, managers)
@@ -169,7 +178,8 @@ class Warehouse:
         current = {entity: strip_vault_columns(current_versions(
             self.store.read("lsat_sales" if entity == "sales" else f"sat_{entity}"), ENTITIES[entity].key))
             for entity in MART_TABLES}
-        checks.assert_reconciled(checks.reconcile_mart_with_extract(kept, current["sales"]))
+        source = checks.source_lines(lines, managers, rejected)
+        checks.assert_reconciled(checks.reconcile_mart_with_extract(source, current["sales"]))
         for entity in MART_TABLES:
             self._put(current[entity], f"mart_{entity}", load_no)
         self._put(self.spark.createDataFrame([(load_no,)], "load_no int").select(
@@ -229,6 +239,33 @@ class Warehouse:
         return orphans.select(F.concat(F.lit(f"{name}: {key} "), F.col(key).cast("string"),
                                        F.lit(" has no parent")).alias("problem"))
 
+    def integrity(self) -> DataFrame:
+        """Rows, keys, versions per key and orphans of every vault table: one row per table.
+
+        An orphan lacks a parent row for any of its ids; a NULL id has none.
+        """
+        read = self.store.read
+        tables = [(f"hub_{e}", ENTITIES[e].key, []) for e in HUB_ENTITIES]
+        tables += [(f"sat_{e}", ENTITIES[e].key, [(f"hub_{e}", ENTITIES[e].key)]) for e in HUB_ENTITIES]
+        hubs = [(f"hub_{e}", ENTITIES[e].key) for e in HUB_ENTITIES]
+        tables += [("link_sales", "sales_id", hubs), ("lsat_sales", "sales_id", [*hubs, ("link_sales", "sales_id")])]
+        parts = []
+        for name, key, parents in tables:
+            rows = read(name).select(key, *[k for _, k in parents if k != key], F.lit(0).alias("_missing"))
+            for parent, parent_key in parents:
+                known = read(parent).select(parent_key, F.lit(1).alias("_found")).distinct()
+                rows = rows.join(known, parent_key, "left").withColumn(
+                    "_missing", F.when(F.col("_found").isNull(), 1).otherwise(F.col("_missing"))).drop("_found")
+            per_key = rows.groupBy(key).agg(F.count("*").alias("_n"), F.sum("_missing").alias("_missing"))
+            parts.append(per_key.agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"), F.count(key).alias("keys"),
+                F.coalesce(F.max("_n"), F.lit(0)).alias("max_versions"),
+                F.coalesce(F.sum("_missing"), F.lit(0)).alias("orphans"),
+            ).select(F.lit(name).alias("table_name"), "row_count", "keys",
+                     F.try_divide(F.col("row_count").cast("double"), "keys").alias("versions_per_key"),
+                     "max_versions", "orphans"))
+        return reduce(DataFrame.unionByName, parts)
+
     # ------------------------------------------------------------ outputs
     def mart(self, entity: str) -> DataFrame:
         return self.store.read(f"mart_{entity}")

@@ -42,7 +42,8 @@ def dim_shipment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return star_of(spark, folder).fact_sales
+    # Three key maps and the fact itself read the kept lines, so these are stored once.
+    return star_of(spark, folder).materialize("kept_all").fact_sales
 
 
 def product_key_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +174,10 @@ def returned_orders_by_manager(spark: SparkSession, folder: str) -> DataFrame:
     return _analytics().returned_orders_by_manager(star_of(spark, folder))
 
 
+def manager_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics().manager_sales_by_month(star_of(spark, folder))
+
+
 # ---------------------------------------------------------------- audits
 
 def _audits():
@@ -346,6 +351,21 @@ def publish_mart(spark: SparkSession, folder: str) -> DataFrame:
     return wh.mart_summary()
 
 
+def mart_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every extract and show how much each load changed the reports on the mart."""
+    from vaultmart.plans.mart import report_changes
+    wh = _warehouse(spark, "warehouse")
+    wh.refresh(read_sheets(spark, folder))
+    return report_changes(wh.store)
+
+
+def vault_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every extract and check rows, versions per key and orphans of each vault table."""
+    wh = _warehouse(spark, "warehouse")
+    wh.refresh(read_sheets(spark, folder))
+    return wh.integrity()
+
+
 def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
     from vaultmart.plans import warehouse
     wh = _warehouse(spark, "warehouse")
