@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from tests.compare import assert_same_rows, pandas_rows, spark_rows
 from tests.conftest import duck
+from vaultmart.plans.mart import REPORTS, PublishedMart, report_changes
 from vaultmart.plans.sql import reference_sql
 from vaultmart.plans.warehouse import Interrupted, Warehouse
 from vaultmart.session import run_dir
@@ -32,6 +34,39 @@ def test_counts_follow_the_vault_rules(whole, small):
     assert counts["sat_customer"] == versions
 
 
+def test_reports_on_the_mart_equal_those_on_the_sheets(spark, whole, small):
+    names = {"profit_per_week": "profit_per_week_all_weeks"}
+    for name, report in REPORTS.items():
+        expected = duck(small).execute(reference_sql(names.get(name, name))).fetchdf()
+        assert_same_rows(spark_rows(report(PublishedMart(whole.store))), pandas_rows(expected))
+
+
+def test_a_refresh_leaves_the_reports_callable_on_the_mart(spark, whole):
+    whole.install_reports()
+    order_id = whole.mart("order").first()["order_id"]
+    lookup = spark.sql(f"SELECT * FROM order_info({order_id})")
+    assert lookup.count() >= 8
+    assert f"EqualTo(order_id,{order_id})" in lookup._jdf.queryExecution().toString()
+    for name in ("days_to_ship", "top_products", "top_customers"):
+        files = spark.table(name).inputFiles()
+        assert files and all("/mart_" in f for f in files)
+
+
+def test_report_changes_count_rows_new_since_the_last_load(whole):
+    changes = report_changes(whole.store).orderBy("extracted_at").collect()
+    first = changes[0]["extracted_at"]
+    assert {r["report"] for r in changes} == set(REPORTS)
+    assert all(r["changed_rows"] == r["row_count"] for r in changes if r["extracted_at"] == first)
+    assert all(r["changed_rows"] <= r["row_count"] for r in changes)
+
+
+def test_the_vault_has_no_orphans_and_one_row_per_hub_key(whole):
+    tables = {r["table_name"]: r for r in whole.integrity().collect()}
+    assert len(tables) == 12
+    assert all(r["orphans"] == 0 for r in tables.values())
+    assert all(r["max_versions"] == 1 for name, r in tables.items() if name.startswith(("hub_", "link_")))
+
+
 def test_resume_after_a_stop_and_a_half_written_table(spark, small, whole):
     sheets = read_sheets(spark, small)
     stop_at = "2:sat_customer"
