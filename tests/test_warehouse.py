@@ -88,7 +88,13 @@ def test_resume_after_a_stop_and_a_half_written_table(spark, small, whole):
 
 
 def test_rerun_of_a_finished_refresh_changes_nothing(spark, small, whole):
-    before = {t: whole.store.latest_path(t) for t in whole.store.tables()}
+    before = {t: whole.store.current_paths(t) for t in whole.store.tables()}
     again = Warehouse(whole.store)
     again.refresh(read_sheets(spark, small))
-    assert {t: again.store.latest_path(t) for t in again.store.tables()} == before
+    assert {t: again.store.current_paths(t) for t in again.store.tables()} == before
+
+
+def test_a_load_adds_only_its_new_keys_to_the_hubs(spark, whole):
+    parts = whole.store.current_paths("hub_order")
+    assert len(parts) == len(whole.loaded_extracts())
+    assert sum(spark.read.parquet(p).count() for p in parts) == whole.store.read("hub_order").distinct().count()

@@ -115,8 +115,8 @@ def stage_extracts(sheets, store) -> DataFrame:
             fresh = rows.join(known, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
             if fresh.limit(1).count() == 0:
                 return stored
-            rows = stored.unionByName(fresh)
-        store.write(rows, table, store.next_version(table))
+            rows = fresh
+        store.append(rows, table, store.next_version(table))
         return store.read(table)
 
     merge("quarantine_lines", quarantined_rows(sheets.lines), ["extracted_at", "row_id"])

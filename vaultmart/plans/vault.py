@@ -112,12 +112,16 @@ def check_keys(snapshots: DataFrame, key: str, what: str) -> None:
         raise ValueError(f"{what}: NULL or repeated key {bad[0][key]!r} in extract {bad[0]['extracted_at']}")
 
 
-def load_hub(stored: DataFrame | None, keys: DataFrame, key: str, load_dts) -> DataFrame:
-    """Append keys not yet in the hub, with their hash key and load time."""
+def new_hub_rows(stored: DataFrame | None, keys: DataFrame, key: str, load_dts) -> DataFrame:
+    """The keys not yet in the hub, with their hash key and load time."""
     incoming = keys.select(key).withColumn("bk", hash_key(key)).withColumn("load_dts", ts_literal(load_dts))
-    if stored is None:
-        return incoming
-    return stored.unionByName(incoming.join(stored.select(key), key, "left_anti"))
+    return incoming if stored is None else incoming.join(stored.select(key), key, "left_anti")
+
+
+def load_hub(stored: DataFrame | None, keys: DataFrame, key: str, load_dts) -> DataFrame:
+    """The hub with the keys it had not seen."""
+    new = new_hub_rows(stored, keys, key, load_dts)
+    return new if stored is None else stored.unionByName(new)
 
 
 def load_satellite(stored: DataFrame | None, incoming: DataFrame, key: str, load_dts,

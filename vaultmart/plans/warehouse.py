@@ -11,7 +11,8 @@ has not loaded yet, in ascending ``extracted_at``. Per extract it
 5. publishes the current versions as the six mart tables,
 6. installs the reports on them as SQL views and table functions.
 
-Every table write is a new committed version tagged with the load number, so
+Hubs, the link, the key maps and the load log only grow, so a load writes just
+their new rows. Every write is a new committed version tagged with the load number, so
 a refresh stopped anywhere resumes with the first table that has no version
 for the load, and a refresh of already loaded extracts writes nothing.
 """
@@ -33,8 +34,8 @@ from vaultmart.plans.staging import (kept_lines, quarantined_rows, staged_lines,
 from vaultmart.plans.star import (FACT_COLUMNS, PRODUCT_ATTRS, SHIPMENT_ATTRS, customers_by_extract,
                                   fact_lines_of, managers_by_extract, orders_by_extract,
                                   tuples_by_extract)
-from vaultmart.plans.vault import (ENTITIES, HUB_ENTITIES, SALES_IDS, current_versions, load_hub,
-                                   load_satellite)
+from vaultmart.plans.vault import (ENTITIES, HUB_ENTITIES, SALES_IDS, current_versions, load_satellite,
+                                   new_hub_rows)
 from vaultmart.sources.store import TableStore
 from vaultmart.sources.tables import Sheets
 
@@ -69,6 +70,13 @@ class Warehouse:
             self.store.write(df, table, load_no)
         return self.store.read(table)
 
+    def _add(self, new: DataFrame, table: str, load_no: int) -> DataFrame:
+        """Append the rows that load ``load_no`` adds to ``table`` unless already committed; return the whole table."""
+        self.on_step(f"{load_no}:{table}")
+        if not self.store.has_version(table, load_no):
+            self.store.append(new, table, load_no)
+        return self.store.read(table)
+
     def _prev(self, table: str, load_no: int) -> DataFrame | None:
         return self.store.read(table, before=load_no)
 
@@ -155,7 +163,7 @@ class Warehouse:
         }
         for entity in HUB_ENTITIES:
             spec = ENTITIES[entity]
-            self._put(load_hub(self._prev(f"hub_{entity}", load_no), snapshots[entity], spec.key, at),
+            self._add(new_hub_rows(self._prev(f"hub_{entity}", load_no), snapshots[entity], spec.key, at),
                       f"hub_{entity}", load_no)
         link_new = snapshots["sales"].select(
             "sales_id", hash_key("sales_id").alias("sales_bk"), *SALES_IDS,
@@ -163,8 +171,8 @@ class Warehouse:
             lit_at.alias("load_dts"))
         link_prev = self._prev("link_sales", load_no)
         if link_prev is not None:
-            link_new = link_prev.unionByName(link_new.join(link_prev.select("sales_id"), "sales_id", "left_anti"))
-        self._put(link_new, "link_sales", load_no)
+            link_new = link_new.join(link_prev.select("sales_id"), "sales_id", "left_anti")
+        self._add(link_new, "link_sales", load_no)
         for entity in MART_TABLES:
             spec = ENTITIES[entity]
             table = "lsat_sales" if entity == "sales" else f"sat_{entity}"
@@ -182,11 +190,8 @@ class Warehouse:
         checks.assert_reconciled(checks.reconcile_mart_with_extract(source, current["sales"]))
         for entity in MART_TABLES:
             self._put(current[entity], f"mart_{entity}", load_no)
-        self._put(self.spark.createDataFrame([(load_no,)], "load_no int").select(
-            "load_no", lit_at.alias("extracted_at")), "load_log_entry", load_no)
-        log_prev = self._prev("load_log", load_no)
-        entry = self.store.read("load_log_entry")
-        self._put(entry if log_prev is None else log_prev.unionByName(entry), "load_log", load_no)
+        self._add(self.spark.createDataFrame([(load_no,)], "load_no int").select(
+            "load_no", lit_at.alias("extracted_at")), "load_log", load_no)
 
     def _extend_map(self, table: str, load_no: int, firsts: DataFrame, attrs: list[str],
                     id_col: str, order_cols: list[str], splits: list[float]) -> DataFrame:
@@ -200,9 +205,7 @@ class Warehouse:
             top = stored.agg(F.max(id_col)).first()[0] or 0
         numbered = dense_ids(new, order_cols, id_col, spread_col="_first", offset=top, splits=splits).select(
             id_col, *attrs, F.lit(load_no).alias("first_load"))
-        if stored is not None:
-            numbered = stored.unionByName(numbered)
-        return self._put(numbered, table, load_no)
+        return self._add(numbered, table, load_no)
 
     # ------------------------------------------------------------ checks
     def check_keys(self) -> None:

@@ -6,6 +6,10 @@ the newest committed version never sees a half-written table, and a crashed
 attempt leaves only an uncommitted folder that readers ignore. Versions are
 zero-padded load numbers, so "has this table been written for load n" is a
 listing, which is what lets an interrupted refresh resume table by table.
+
+A version either replaces the table or, when its name ends in ``.part``, adds
+rows to it. Reading a table takes its newest replacement and all parts added
+since, so tables that only ever grow are never copied.
 """
 
 from __future__ import annotations
@@ -43,15 +47,17 @@ class TableStore:
         prefix = self.version_name(load_no) + "-"
         return any(n.startswith(prefix) for n in self._committed(table))
 
-    def latest_path(self, table: str, before: int | None = None) -> str | None:
+    def current_paths(self, table: str, before: int | None = None) -> list[str]:
+        """The folders that make up the table, as of the loads before ``before`` if given."""
         names = self._committed(table)
         if before is not None:
             names = [n for n in names if n < self.version_name(before)]
-        return f"{self.root}/{table}/{names[-1]}" if names else None
+        whole = [i for i, n in enumerate(names) if not n.endswith(".part")]
+        return [f"{self.root}/{table}/{n}" for n in names[whole[-1] if whole else 0:]]
 
     def read(self, table: str, before: int | None = None) -> DataFrame | None:
-        path = self.latest_path(table, before)
-        return self.spark.read.parquet(path) if path else None
+        paths = self.current_paths(table, before)
+        return self.spark.read.parquet(*paths) if paths else None
 
     def read_all(self, table: str) -> DataFrame | None:
         """The union of every committed version (for append-only landing tables)."""
@@ -72,6 +78,12 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def append(self, df: DataFrame, table: str, load_no: int) -> str:
+        """Commit ``df`` as rows added to ``table`` by load ``load_no``."""
+        path = f"{self.root}/{table}/{self.version_name(load_no)}-{uuid.uuid4().hex[:8]}.part"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
     def rewrite(self, df: DataFrame, table: str) -> str:
         """Commit ``df`` as a revision of the latest version of ``table``, within the same load.
 
