@@ -24,7 +24,7 @@ def extract_control_totals(sheets: Sheets) -> DataFrame:
     """Rows, lines, orders, customers, sales, profit and returns of each extract."""
     rows = sheets.lines.groupBy("extracted_at").agg(F.count(F.lit(1)).alias("row_count"))
     lines = (collapsed_lines(sheets.lines).groupBy("extracted_at")
-             .agg(F.countDistinct("row_id").alias("lines"), F.countDistinct("order_id").alias("orders"),
+             .agg(F.count("row_id").alias("lines"), F.countDistinct("order_id").alias("orders"),
                   F.countDistinct("customer_id").alias("customers"),
                   money_sum("sales").cast(MONEY).alias("sales"),
                   money_sum("profit").cast(MONEY).alias("profit")))
@@ -52,10 +52,12 @@ def check_primary_keys(sheets: Sheets) -> DataFrame:
                              (sheets.returns, "order_returns", "order_id"),
                              (sheets.managers, "region_managers", "region")):
         copies = sheet.groupBy("extracted_at", key).agg(F.count(F.lit(1)).alias("copies"))
-        versions = (sheet.distinct().groupBy("extracted_at", key)
+        flagged = copies.where((F.col("copies") > 1) | F.col(key).isNull())
+        keys = flagged.select(F.col("extracted_at").alias("_x"), F.col(key).alias("_k"))
+        same = F.col("extracted_at").eqNullSafe(F.col("_x")) & F.col(key).eqNullSafe(F.col("_k"))
+        versions = (sheet.join(keys, same, "left_semi").distinct().groupBy("extracted_at", key)
                     .agg(F.count(F.lit(1)).alias("versions"))
                     .withColumnRenamed("extracted_at", "_x").withColumnRenamed(key, "_k"))
-        flagged = copies.where((F.col("copies") > 1) | F.col(key).isNull())
         cond = flagged["extracted_at"].eqNullSafe(versions["_x"]) & flagged[key].eqNullSafe(versions["_k"])
         out.append(flagged.join(versions, cond, "left").select(
             F.lit(name).alias("sheet"), "extracted_at", F.col(key).cast("string").alias("key_value"),

@@ -16,6 +16,7 @@ from vaultmart.functions.expressions import (days_between, exact_mean, money_sum
                                              percent_of, round_2dp, round_whole_even)
 from vaultmart.operators.windows import trailing_sum_count
 from vaultmart.plans.star import Star
+from vaultmart.session import stored
 
 DEC2 = "decimal(10,2)"
 
@@ -225,7 +226,8 @@ def expected_processing_time(star: Star) -> DataFrame:
              .withColumn("_day", F.to_date("order_date"))
              .select("order_id", "row_id", "manager_id", "order_date", "order_priority", "ship_mode",
                      "_state", "_day", "_days"))
-    smoothed = trailing_sum_count(lines, ["_state", "order_priority", "ship_mode"],
+    # The windows below read these few columns several times, so they are stored once.
+    smoothed = trailing_sum_count(stored(lines, "shipping-days"), ["_state", "order_priority", "ship_mode"],
                                   ["order_date", "row_id", "manager_id"], "_day", "_days", 4)
     value = round_whole_even(exact_mean("_sum", "_count")).cast("int")
     last = (smoothed.groupBy("order_id")

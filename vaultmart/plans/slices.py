@@ -94,13 +94,13 @@ def filter_options(wide: DataFrame) -> DataFrame:
     """Distinct non-NULL values of each filter column with their 1-based rank in text order.
 
     Months are text, so they run '1', '10', '11', '12', '2', ... as the
-    dashboard lists them.
+    dashboard lists them. One pass finds the few combinations in use, and
+    these give the values of all filters.
     """
-    options = None
-    for name, column in FILTERS.items():
-        values = (wide.select(F.lit(name).alias("filter"), F.col(column).alias("value"))
-                  .where(F.col("value").isNotNull()).distinct())
-        options = values if options is None else options.unionByName(values)
+    used = wide.select(*FILTERS.values()).distinct()
+    options = (used.select(F.explode(F.array(*[F.struct(F.lit(name).alias("filter"), F.col(column).alias("value"))
+                                               for name, column in FILTERS.items()])).alias("_o"))
+               .select("_o.*").where(F.col("value").isNotNull()).distinct())
     rank = Window.partitionBy("filter").orderBy("value")
     return (options.withColumn("position", F.row_number().over(rank).cast("int"))
             .orderBy("filter", "position"))

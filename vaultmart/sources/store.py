@@ -99,6 +99,24 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def point_to_current(self, table: str) -> str:
+        """Name the table's current folder in the file ``<root>/<table>/CURRENT``, for readers without this library.
+
+        The file is written beside its place and renamed over the old one,
+        so that a reader finds one folder or the other.
+        """
+        jvm = self.spark.sparkContext._jvm
+        folder = self.current_paths(table)[-1]
+        pointer, draft = f"{self.root}/{table}/CURRENT", f"{self.root}/{table}/CURRENT-{uuid.uuid4().hex[:8]}"
+        stream = self._fs.create(self._Path(draft))
+        stream.write(bytearray(folder.rsplit("/", 1)[1].encode()))
+        stream.close()
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(self._Path(draft), self._Path(pointer), options)
+        return pointer
+
     def tables(self) -> list[str]:
         root = self._Path(self.root)
         if not self._fs.exists(root):
