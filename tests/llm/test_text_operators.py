@@ -149,6 +149,13 @@ def test_secrets_and_random_strings(spark):
     assert found[2].secrets == found[3].secrets == []
 
 
+@pytest.mark.parametrize("before", ["AWS_SECRET_ACCESS_KEY=", "DB_PASS=", "https://example.com/file?sig=", "a=1&sig="])
+def test_random_strings_right_after_an_equals_sign(before):
+    # A made-up credential.
+    random = "kJ8sP2xQ9vL4mZ7tR1wY6nB3cD5fG0hAkT5eU8iO"
+    assert secret_scan.find_secrets(before + random) == [(len(before), 3, len(before + random))]
+
+
 def test_window_entropy_equals_a_fresh_count():
     from collections import Counter
     from math import log2

@@ -33,7 +33,7 @@ HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/_=-])")
 WINDOW = 24
 #: Character classes, narrowest first, with the bits a character of a random window has at least.
 CLASSES = (
