@@ -156,6 +156,15 @@ def test_random_strings_right_after_an_equals_sign(before):
     assert secret_scan.find_secrets(before + random) == [(len(before), 3, len(before + random))]
 
 
+@pytest.mark.parametrize("known", ["1234567890123456789", "0a1b" * 5, "AKIA" + "Q7" * 9])
+def test_random_strings_joined_to_known_secrets(known):
+    # Made-up credentials.
+    random = "kJ8sP2xQ9vL4mZ7tR1wY6nB3cD5fG0hAkT5eU8iO"
+    for text in (f"{known}-{random}", f"{random}/{known}", f"{known}/{random}/{known}"):
+        spans = [text[start:end] for start, kind, end in secret_scan.find_secrets(text) if kind == 3]
+        assert [span.strip("-/") for span in spans] == [random]
+
+
 def test_window_entropy_equals_a_fresh_count():
     from collections import Counter
     from math import log2

@@ -72,15 +72,24 @@ def random_stretch(text: str, least: float) -> tuple[int, int] | None:
     return None if first is None else (first, last + WINDOW)
 
 
+def blank_out(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """Return the text with spaces in place of the spans, so that offsets stay."""
+    parts, at = [], 0
+    for start, _, end in sorted(spans):
+        if end > at:
+            parts += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Return (start, kind, end) of every secret, sorted."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if m.end(1) - m.start(1) >= ASSIGNMENT_VALUE]
     spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX_RUN.finditer(text)]
-    known = list(spans)
-    for m in CANDIDATE.finditer(text):
+    for m in CANDIDATE.finditer(blank_out(text, spans)):
         found = m[0]
-        if not any(c.isdigit() for c in found) or any(a < m.end() and m.start() < b for a, _, b in known):
+        if not any(c.isdigit() for c in found):
             continue
         if any(allowed.fullmatch(found) for allowed in ALLOWED):
             continue
