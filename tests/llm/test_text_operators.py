@@ -165,6 +165,21 @@ def test_random_strings_joined_to_known_secrets(known):
         assert [span.strip("-/") for span in spans] == [random]
 
 
+@pytest.mark.parametrize("length", [16, 20, 24, 32])
+@pytest.mark.parametrize("alphabet", ["ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789", "0123456789ABCDEF"])
+def test_random_strings_of_small_alphabets_are_found(alphabet, length):
+    # Made-up keys. Those without a digit can't be told from words.
+    draw = np.random.default_rng(length)
+    keys = ["".join(draw.choice(list(alphabet), length)) for _ in range(500)]
+    keys = [key for key in keys if any(c.isdigit() for c in key)]
+    assert sum(bool(secret_scan.find_secrets(f"the key {key} is")) for key in keys) >= 0.97 * len(keys)
+
+
+@pytest.mark.parametrize("name", ["groupby_quantile_dt64tz_period", "configurations2024", "web-framework/issues/7078", "issuecomment-2762454345"])
+def test_names_with_numbers_are_not_random(name):
+    assert secret_scan.find_secrets(name) == []
+
+
 def test_window_entropy_equals_a_fresh_count():
     from collections import Counter
     from math import log2

@@ -4,8 +4,13 @@ Known kinds are assignments to secret-like names, access keys and long hex
 runs. Beyond them, long candidate strings are judged by the Shannon entropy of
 a sliding window. The window's character counts are updated by one character
 in and one out. What counts as random depends on the character class: hex
-digits, letters and digits, or base64. An allow list suppresses strings that
-are random by design but no secret, such as UUIDs and data in links.
+digits, letters of one case with digits, letters and digits, or base64. Each
+class has the limit that nearly all random strings of its alphabet and the
+window's length reach. As words can have as much entropy, a window must also
+change between words and numbers as often as random strings do. Strings under
+16 characters or without a digit are not told from words. An allow list
+suppresses strings that are random by design but no secret, such as UUIDs and
+data in links.
 
 Offsets are code points, ends exclusive. A null or empty text has no spans.
 Repeated rows are scanned each for itself; other columns are not read.
@@ -16,7 +21,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import log2
+from functools import cache
+from math import factorial, log2, perm, prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,32 +39,89 @@ HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: Characters of a window at most; shorter runs are one window.
 WINDOW = 24
-#: Character classes, narrowest first, with the bits a character of a random window has at least.
+#: Runs of each character class, with the small letters, capitals, digits and signs that random strings of it are drawn from.
 CLASSES = (
-    (re.compile(r"[0-9A-Fa-f]+"), 3.0),
-    (re.compile(r"[A-Za-z0-9]+"), 3.9),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 4.0),
+    (re.compile(r"[0-9A-Fa-f]{16,}"), (0, 0, 16, 0)),
+    (re.compile(r"[0-9A-Z]{16,}|[0-9a-z]{16,}"), (0, 26, 6, 0)),
+    (re.compile(r"[0-9A-Za-z]{16,}"), (26, 26, 10, 0)),
+    (re.compile(r"[0-9A-Za-z+/_-]{16,}={0,2}"), (26, 26, 10, 2)),
 )
-#: Random-looking strings that are no secrets: UUIDs, paths of lower-case words, repeated placeholders.
+#: Share of random windows that may fall below each limit of their class.
+MISSED = 0.005
+#: Where a word or number ends and the next begins without a sign between them.
+CHANGE = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
+#: Random-looking strings that are no secrets: UUIDs, paths of lower-case words, a word with a number, repeated placeholders.
 ALLOWED = (
     re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),
     re.compile(r"[/_-]?(?:[A-Za-z]?[a-z]+[/_-]+)+[A-Za-z]?[a-z]*"),
+    re.compile(r"[A-Z]?[a-z]+[0-9]{1,4}"),
     re.compile(r"(.{1,8}?)\1{2,}.{0,7}"),
 )
 
 _SUMMANDS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
 
-def random_stretch(text: str, least: float) -> tuple[int, int] | None:
-    """Return the stretch covered by windows whose entropy reaches ``least`` bits a character."""
-    counts = Counter(text[:WINDOW])
+def partitions(total: int, largest: int) -> Iterator[list[int]]:
+    """Yield all ways to write ``total`` as a sum of falling numbers up to ``largest``."""
+    if not total:
+        yield []
+    for first in range(min(total, largest), 0, -1):
+        for rest in partitions(total - first, first):
+            yield [first, *rest]
+
+
+@cache
+def least_entropy(symbols: int, length: int) -> float:
+    """Return the bits a character that all but ``MISSED`` of the random strings of this length reach."""
+    chances = []
+    for counts in partitions(length, length):
+        if len(counts) <= symbols:
+            ways = factorial(length) * perm(symbols, len(counts))
+            ways //= prod(map(factorial, counts)) * prod(map(factorial, Counter(counts).values()))
+            chances.append((log2(length) - sum(_SUMMANDS[n] for n in counts) / length, ways / symbols**length))
+    below = 0.0
+    for entropy, chance in sorted(chances):
+        below += chance
+        if below > MISSED:
+            return entropy
+    return log2(length)
+
+
+@cache
+def least_changes(symbols: tuple[int, int, int, int], length: int) -> int:
+    """Return the changes between words and numbers that all but ``MISSED`` of the random strings of this length reach, 1 at least."""
+    shares = [n / sum(symbols) for n in symbols]
+    chances = {(kind, 0): share for kind, share in enumerate(shares)}
+    for _ in range(length - 1):
+        following: Counter[tuple[int, int]] = Counter()
+        for (last, changes), chance in chances.items():
+            for kind, share in enumerate(shares):
+                following[kind, changes + (kind != last and 3 not in (kind, last) and (last, kind) != (1, 0))] += chance * share
+        chances = following
+    below = 0.0
+    for changes in range(length):
+        below += sum(chance for (_, n), chance in chances.items() if n == changes)
+        if below > MISSED:
+            return max(changes, 1)
+    return length
+
+
+def random_stretch(text: str, least: float, changes: int = 0) -> tuple[int, int] | None:
+    """Return the stretch covered by windows with ``least`` bits of entropy a character and so many changes."""
+    window = min(WINDOW, len(text))
+    counts = Counter(text[:window])
     total = sum(_SUMMANDS[n] for n in counts.values())
-    limit = WINDOW * (log2(WINDOW) - least) + 1e-9
-    first = last = 0 if total <= limit else None
-    for at in range(WINDOW, len(text)):
-        gone, new = text[at - WINDOW], text[at]
+    limit = window * (log2(window) - least) + 1e-9
+    begins = bytearray(len(text))
+    for m in CHANGE.finditer(text) if changes else ():
+        begins[m.start()] = 1
+    changed = sum(begins[1:window])
+    first = last = 0 if total <= limit and changed >= changes else None
+    for at in range(window, len(text)):
+        gone, new = text[at - window], text[at]
         if gone != new:
             n = counts[gone]
             total += _SUMMANDS[n - 1] - _SUMMANDS[n]
@@ -66,10 +129,30 @@ def random_stretch(text: str, least: float) -> tuple[int, int] | None:
             n = counts[new]
             total += _SUMMANDS[n + 1] - _SUMMANDS[n]
             counts[new] = n + 1
-        if total <= limit:
-            last = at - WINDOW + 1
+        changed += begins[at] - begins[at - window + 1]
+        if total <= limit and changed >= changes:
+            last = at - window + 1
             first = last if first is None else first
-    return None if first is None else (first, last + WINDOW)
+    return None if first is None else (first, last + window)
+
+
+def random_stretches(text: str) -> list[tuple[int, int]]:
+    """Return the stretches that look random in any character class, joined where they overlap."""
+    found = []
+    for characters, symbols in CLASSES:
+        for run in characters.finditer(text):
+            if not any(c.isdigit() for c in run[0]):
+                continue
+            length = min(WINDOW, len(run[0]))
+            if stretch := random_stretch(run[0], least_entropy(sum(symbols), length), least_changes(symbols, length)):
+                found.append((run.start() + stretch[0], run.start() + stretch[1]))
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
 
 
 def blank_out(text: str, spans: list[tuple[int, int, int]]) -> str:
@@ -93,9 +176,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
             continue
         if any(allowed.fullmatch(found) for allowed in ALLOWED):
             continue
-        least = next(bits for characters, bits in CLASSES if characters.fullmatch(found))
-        if stretch := random_stretch(found, least):
-            spans.append((m.start() + stretch[0], 3, m.start() + stretch[1]))
+        spans += [(m.start() + start, 3, m.start() + end) for start, end in random_stretches(found)]
     return sorted(spans)
 
 
