@@ -237,6 +237,13 @@ def test_quoted_hits_count_apart():
     assert plain == misspelled == 0 and quoted > 0
 
 
+@pytest.mark.parametrize("written", ["dr3adful", "dre@dful", "d-readful", "see:dr3adful/now", "dreadfu1ly"])
+def test_digits_and_signs_within_a_term_are_edits(written):
+    scorer = toxicity.HitScorer({"dreadful": 2.0, "dreadfully": 2.0})
+    assert scorer.features(f"what a {written} thing") == scorer.features("what a dreadfol thing")
+    assert scorer.features("what a dr34df-ul thing, dr.e a.d ful") == [0.0] * 4
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scores = queries.toxicity_scores(spark, folder).where("held_out")

@@ -12,7 +12,8 @@ Each hit is scored by the window of words around it: other hits nearby add to
 it, quotation marks on both sides make it a mention rather than abuse. A
 logistic model turns the scores of a text into a probability.
 
-Words are runs of letters, lower-cased. A null or empty text has no hits and
+Words are runs of letters, lower-cased. Where one or two digits or signs stand
+between letters, the whole is also tried as one misspelled word. A null or empty text has no hits and
 gets the probability of a text without any. Without labels of both kinds the
 score is the share of toxic labels, or 0. Ids must be unique; labels that are
 null are left out. Columns other than the id and the text never reach a score.
@@ -48,6 +49,8 @@ CONTEXT = 8
 MAX_HARMLESS = 1_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Words with only one or two digits or signs between each and the next.
+_CHAIN = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:(?:[^\w\s]|[\d_]){1,2}+[^\W\d_]++)++")
 _QUOTES = re.compile(r"[\"“”„«»‹›‘’']")
 
 
@@ -144,23 +147,54 @@ class HitScorer:
         self._harmless: set[str] = set()
         self._hits: dict[str, tuple[float, bool]] = {}
 
-    def features(self, text: str) -> list[float]:
-        """Log sums of plain, misspelled and quoted hits, and the highest score of any."""
-        text = text.lower()
-        words = _WORD.findall(text)
-        distinct = set(words)
-        for word in distinct - self._harmless:
+    def _look_up(self, words: set[str]) -> None:
+        """Match the words not met before."""
+        for word in words - self._harmless:
             if word not in self._hits:
                 if found := self._lexicon.match(word):
                     self._hits[word] = found
                 else:
                     self._harmless.add(word)
+
+    def _disguised(self, text: str) -> list[tuple[int, int]]:
+        """Return where terms have digits or signs between their letters, without those that have a hit as a part."""
+        found = []
+        for chain in _CHAIN.finditer(text):
+            parts = [m.span() for m in _WORD.finditer(text, *chain.span())]
+            first = 0
+            while first < len(parts) - 1:
+                following = first + 1
+                # A term is at most two edits away, and each digit or sign is one.
+                for last in range(first + 1, min(first + 3, len(parts))):
+                    start, end = parts[first][0], parts[last][1]
+                    own = parts[first : last + 1]
+                    if end - start - sum(b - a for a, b in own) > 2 or any(text[a:b] in self._hits for a, b in own):
+                        break
+                    self._look_up({text[start:end]})
+                    if text[start:end] in self._hits:
+                        found.append((start, end))
+                        following = last + 1
+                        break
+                first = following
+        return found
+
+    def features(self, text: str) -> list[float]:
+        """Log sums of plain, misspelled and quoted hits, and the highest score of any."""
+        text = text.lower()
+        words = _WORD.findall(text)
+        distinct = set(words)
+        self._look_up(distinct)
+        disguised = self._disguised(text)
         if len(self._harmless) > MAX_HARMLESS:
             self._harmless = set()
-        if self._hits.keys().isdisjoint(distinct):
+        if not disguised and self._hits.keys().isdisjoint(distinct):
             return [0.0] * self.FEATURES
-        places = [i for i, word in enumerate(words) if word in self._hits]
         spans = [m.span() for m in _WORD.finditer(text)]
+        if disguised:
+            starts, inner = dict(disguised), {m.start() for span in disguised for m in _WORD.finditer(text, *span)}
+            spans = [(a, starts.get(a, b)) for a, b in spans if a in starts or a not in inner]
+            words = [text[a:b] for a, b in spans]
+        places = [i for i, word in enumerate(words) if word in self._hits]
         plain = misspelled = quoted = top = 0.0
         left = right = 0
         for at in places:
