@@ -237,6 +237,23 @@ def test_quoted_hits_count_apart():
     assert plain == misspelled == 0 and quoted > 0
 
 
+@pytest.mark.parametrize("text", [
+    "you're a dreadful one, don't come", "l'air dreadful d'un autre", "you’re a dreadful one, don’t", '"yes" you dreadful one "no"',
+    '"yes!" said the dreadful one, "no"', "« oui » dreadful « non »", "„ja“ dreadful „nein“", 'a dreadful "one"', "the boys' dreadful dogs' food",
+])
+def test_hits_outside_quotation_marks_are_plain(text):
+    plain, _, quoted, _ = toxicity.HitScorer({"dreadful": 2.0}).features(text)
+    assert plain > 0 and quoted == 0
+
+
+@pytest.mark.parametrize("text", [
+    '"dreadful" is a word', "they said 'you're dreadful, aren't you'", "“so dreadful.”", "« si dreadful »", "„so dreadful“", "»so dreadful«", "‘it’s dreadful’ he said",
+])
+def test_hits_within_quotation_marks_are_quoted(text):
+    plain, _, quoted, _ = toxicity.HitScorer({"dreadful": 2.0}).features(text)
+    assert plain == 0 and quoted > 0
+
+
 @pytest.mark.parametrize("written", ["dr3adful", "dre@dful", "d-readful", "see:dr3adful/now", "dreadfu1ly"])
 def test_digits_and_signs_within_a_term_are_edits(written):
     scorer = toxicity.HitScorer({"dreadful": 2.0, "dreadfully": 2.0})

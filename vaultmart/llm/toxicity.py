@@ -9,7 +9,7 @@ are worked out as words ask for them. Most words leave the automaton after a
 few letters.
 
 Each hit is scored by the window of words around it: other hits nearby add to
-it, quotation marks on both sides make it a mention rather than abuse. A
+it, standing within quotation marks makes it a mention rather than abuse. A
 logistic model turns the scores of a text into a probability.
 
 Words are runs of letters, lower-cased. Where one or two digits or signs stand
@@ -51,7 +51,14 @@ MAX_HARMLESS = 1_000_000
 _WORD = re.compile(r"[^\W\d_]+")
 #: Words with only one or two digits or signs between each and the next.
 _CHAIN = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:(?:[^\w\s]|[\d_]){1,2}+[^\W\d_]++)++")
-_QUOTES = re.compile(r"[\"“”„«»‹›‘’']")
+#: Passages from an opening mark to its closing mark. Apostrophes between letters are no marks.
+_QUOTED = re.compile(
+    r"""(?<![^\s(\[{<"'“„«»‹›‘‚/–—-])(?:
+    "(?=\S)[^"]*+" | ”(?=\S)[^”]*+” | [“„](?=\S)[^“”„]*+[“”] | «[^«»]*+» | »(?=\S)[^«»]*+« | ‹[^‹›]*+› | ›(?=\S)[^‹›]*+‹
+    | ['‘’‚](?=\S)(?:[^'‘’]|(?<=[^\W\d_])['’](?=[^\W\d_]))*+['‘’]
+    )""",
+    re.VERBOSE,
+)
 
 
 def allowed_edits(letters: int) -> int:
@@ -204,9 +211,10 @@ class HitScorer:
                 right += 1
             weight, correct = self._hits[words[at]]
             score = weight * (1 + (right - left - 1) / 4)
-            before = text[spans[max(at - CONTEXT, 0)][0] : spans[at][0]]
-            after = text[spans[at][1] : spans[min(at + CONTEXT, len(spans) - 1)][1] + 1]
-            if _QUOTES.search(before) and _QUOTES.search(after):
+            start = spans[at - CONTEXT - 1][1] if at > CONTEXT else 0
+            end = spans[at + CONTEXT + 1][0] if at + CONTEXT + 1 < len(spans) else len(text)
+            own_start, own_end = spans[at][0] - start, spans[at][1] - start
+            if any(m.start() < own_start and own_end < m.end() for m in _QUOTED.finditer(text[start:end])):
                 quoted += score
                 continue
             top = max(top, score if correct else score / 2)
