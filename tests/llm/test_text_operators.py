@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -180,6 +181,22 @@ def test_names_with_numbers_are_not_random(name):
     assert secret_scan.find_secrets(name) == []
 
 
+def test_long_names_joined_by_hyphens_take_no_time():
+    started = time.perf_counter()
+    assert secret_scan.find_secrets("some-" * 200 + "name-2024") == []
+    assert time.perf_counter() - started < 1
+
+
+def test_random_letters_are_told_from_names():
+    # Made-up keys without digits.
+    draw = np.random.default_rng(2)
+    letters = [c for c in map(chr, range(65, 123)) if c.isalpha()]
+    keys = ["".join(draw.choice(letters, 40)) for _ in range(300)]
+    assert sum(bool(secret_scan.find_secrets(f"the key {key} is")) for key in keys) >= 0.9 * len(keys)
+    names = ["getElementsByClassName", "AbstractSingletonProxyFactoryBean", "parseHTMLToXMLDocument", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    assert [name for name in names if secret_scan.find_secrets(name)] == []
+
+
 def test_window_entropy_equals_a_fresh_count():
     from collections import Counter
     from math import log2

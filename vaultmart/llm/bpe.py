@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,8 @@ from pyspark.sql import types as T
 from vaultmart.llm.pretokens import PieceEncoder, ids_column, worker_encoder
 
 _POSITION_BITS = 32
+#: Rows that are decoded at once.
+DECODED_ROWS = 500
 
 
 def byte_characters() -> dict[int, str]:
@@ -116,18 +119,30 @@ class Encoder:
         return [[special[p]] if p in special else self.merge(p.encode()) for p in pieces]
 
 
+def _encoded(
+    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast[Vocabulary], name: str
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Yield the row ids and token ids of (id, text) batches, block by block."""
+    encoder = worker_encoder(name, lambda: PieceEncoder(Encoder(vocabulary.value).encode_pieces, list(vocabulary.value.special)))
+    for batch in batches:
+        for start, end, ids, offsets in encoder.encode_texts(batch.column(1)):
+            yield batch.column(0).slice(start, end - start), ids_column(ids, offsets)
+
+
+def _decoded(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    string = vocabulary.strings.__getitem__
+    return pa.array([
+        b"".join(map(string, np.frombuffer(ids.as_buffer() or b"", "<u4").tolist())).decode("utf-8", "replace") for ids in column
+    ], pa.string())
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (id, ids): each text's token ids as little-endian unsigned 32-bit integers in one binary value."""
     shared, name = docs.sparkSession.sparkContext.broadcast(vocabulary), f"merges {vocabulary.digest}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(
-            name, lambda: PieceEncoder(Encoder(shared.value).encode_pieces, list(shared.value.special))
-        )
-        for batch in batches:
-            for start, end, ids, offsets in encoder.encode_texts(batch.column(1)):
-                keys = batch.column(0).slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([keys, ids_column(ids, offsets)], [id_col, "ids"])
+        for keys, ids in _encoded(batches, shared, name):
+            yield pa.RecordBatch.from_arrays([keys, ids], [id_col, "ids"])
 
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("ids", T.BinaryType())])
     return docs.select(id_col, text_col).mapInArrow(run, schema)
@@ -139,22 +154,32 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") ->
     at = encoded.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        string = shared.value.strings.__getitem__
         for batch in batches:
-            for row in range(0, len(batch), 500):
-                part = batch.slice(row, 500)
-                texts = [
-                    b"".join(map(string, np.frombuffer(ids.as_buffer() or b"", "<u4").tolist())).decode("utf-8", "replace")
-                    for ids in part.column(at)
-                ]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+            for row in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(row, DECODED_ROWS)
+                texts = _decoded(part.column(at), shared.value)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return (id, ids, decoded) as ``decode(encode(docs))`` does, with one Python worker a task instead of two."""
+    shared, name = docs.sparkSession.sparkContext.broadcast(vocabulary), f"merges {vocabulary.digest}"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, ids in _encoded(batches, shared, name):
+            yield pa.RecordBatch.from_arrays([keys, ids, _decoded(ids, shared.value)], [id_col, "ids", "decoded"])
+
+    schema = T.StructType([
+        T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType()),
+    ])
+    return docs.select(id_col, text_col).mapInArrow(run, schema)
+
+
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode every document: (doc_id, n_tokens, ids_sha256, decoded_sha256)."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -11,19 +11,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultmart.llm import (
+    alignment,
     bpe,
     decontamination,
     exact_duplicates,
     interpolation,
     language,
     near_duplicates,
+    packing,
+    search,
     secret_scan,
     token_files,
     toxicity,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
-#: Ends each document in token-id files.
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+#: Ends each document in token-id files and packed sequences.
 END_ID = 2
 
 
@@ -31,9 +36,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The default tokenizer file."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """The path of a tokenizer file, by default the byte-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +84,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document."""
     return language.identify_languages(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every document into training sequences of power-of-two lengths."""
+    return packing.packing_report(_table(spark, folder, "documents"), tokenizer_path(WORD_TOKENIZER), END_ID)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 documents that match each benchmark item best."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer in every document."""
+    return alignment.alignment_report(_table(spark, folder, "documents"), tokenizer_path(), tokenizer_path(PIECE_TOKENIZER))

@@ -7,8 +7,10 @@ in and one out. What counts as random depends on the character class: hex
 digits, letters of one case with digits, letters and digits, or base64. Each
 class has the limit that nearly all random strings of its alphabet and the
 window's length reach. As words can have as much entropy, a window must also
-change between words and numbers as often as random strings do. Strings under
-16 characters or without a digit are not told from words. An allow list
+change between words and numbers as often as random strings do. Strings
+without a digit count if capitals begin new words in them far more often than
+in names. Strings under 16 characters, or of small letters or capitals alone,
+are not told from words. An allow list
 suppresses strings that are random by design but no secret, such as UUIDs and
 data in links.
 
@@ -53,14 +55,17 @@ CLASSES = (
 MISSED = 0.005
 #: Where a word or number ends and the next begins without a sign between them.
 CHANGE = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
+#: Where a capital begins a word in a string of letters, and how many letters there are to each such place in random strings, at most.
+CAPITALISED, LETTERS_TO_CAPITALISED = re.compile(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])"), 3
 #: Random-looking strings that are no secrets: UUIDs, paths of lower-case words, a word with a number, repeated placeholders.
 ALLOWED = (
     re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),
-    re.compile(r"[/_-]?(?:[A-Za-z]?[a-z]+[/_-]+)+[A-Za-z]?[a-z]*"),
+    re.compile(r"[/_-]?(?:[A-Z]?[a-z]++[/_-]++)++[A-Z]?[a-z]*+"),
     re.compile(r"[A-Z]?[a-z]+[0-9]{1,4}"),
     re.compile(r"(.{1,8}?)\1{2,}.{0,7}"),
 )
 
+DIGIT = re.compile("[0-9]")
 _SUMMANDS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
 
@@ -109,14 +114,14 @@ def least_changes(symbols: tuple[int, int, int, int], length: int) -> int:
     return length
 
 
-def random_stretch(text: str, least: float, changes: int = 0) -> tuple[int, int] | None:
+def random_stretch(text: str, least: float, changes: int = 0, change: re.Pattern[str] = CHANGE) -> tuple[int, int] | None:
     """Return the stretch covered by windows with ``least`` bits of entropy a character and so many changes."""
     window = min(WINDOW, len(text))
     counts = Counter(text[:window])
     total = sum(_SUMMANDS[n] for n in counts.values())
     limit = window * (log2(window) - least) + 1e-9
     begins = bytearray(len(text))
-    for m in CHANGE.finditer(text) if changes else ():
+    for m in change.finditer(text) if changes else ():
         begins[m.start()] = 1
     changed = sum(begins[1:window])
     first = last = 0 if total <= limit and changed >= changes else None
@@ -141,10 +146,11 @@ def random_stretches(text: str) -> list[tuple[int, int]]:
     found = []
     for characters, symbols in CLASSES:
         for run in characters.finditer(text):
-            if not any(c.isdigit() for c in run[0]):
-                continue
             length = min(WINDOW, len(run[0]))
-            if stretch := random_stretch(run[0], least_entropy(sum(symbols), length), least_changes(symbols, length)):
+            changes, change = least_changes(symbols, length), CHANGE
+            if not DIGIT.search(run[0]):
+                changes, change = length // LETTERS_TO_CAPITALISED, CAPITALISED
+            if stretch := random_stretch(run[0], least_entropy(sum(symbols), length), changes, change):
                 found.append((run.start() + stretch[0], run.start() + stretch[1]))
     joined: list[tuple[int, int]] = []
     for start, end in sorted(found):
@@ -172,7 +178,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in HEX_RUN.finditer(text)]
     for m in CANDIDATE.finditer(blank_out(text, spans)):
         found = m[0]
-        if not any(c.isdigit() for c in found):
+        if not DIGIT.search(found) and not CAPITALISED.search(found):
             continue
         if any(allowed.fullmatch(found) for allowed in ALLOWED):
             continue

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,9 +31,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from vaultmart.llm.pretokens import PieceEncoder, ids_column, worker_encoder
+from vaultmart.llm.pretokens import PieceEncoder, ids_column, library_encoder, worker_encoder
 from vaultmart.session import run_dir, stored
 
 MAGIC = b"IDPLANES"
@@ -90,17 +88,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         shared = spark.sparkContext.broadcast(content := file.read())
     name = f"library {hashlib.sha256(content.encode()).hexdigest()}"
 
-    def encoder() -> PieceEncoder:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = tokenizer.encode_batch_fast
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        return PieceEncoder(lambda pieces: [x.ids for x in encode(pieces, add_special_tokens=False)], special)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, partition, number = worker_encoder(name, encoder).encode_texts, TaskContext.get().partitionId(), 0
+        encode, partition, number = worker_encoder(name, lambda: PieceEncoder(*library_encoder(shared.value))).encode_texts, TaskContext.get().partitionId(), 0
         parts, doc_ids, counts, held = [], [], [], 0
         for batch in batches:
             for start, end, ids, offsets in encode(batch.column(1)):

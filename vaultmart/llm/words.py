@@ -27,7 +27,6 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -42,18 +41,27 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix((np.where(_UPPER, np.arange(256) + 32, np.arange(256)) + 1).astype(np.uint64) * _BASE)
-_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES)
-        _powers = tuple(
-            np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base)]))
-            for base in (_BASE, _BASE_INVERSE)
-        )
-    return _powers
+def _place_keys(places: np.ndarray) -> np.ndarray:
+    return mix((places + 1).astype(np.uint64) * _STEP)
+
+
+_PLACE_KEYS = _place_keys(np.arange(1 << 16))
+
+
+def _run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Weigh each value with an unrelated key for its place in its run, and add up the runs.
+
+    Powers of one base would not do as keys: texts of two letters exist that
+    give equal sums for every base.
+    """
+    first = int(starts[0])
+    sizes = np.diff(np.append(starts, len(values)))
+    places = np.arange(first, len(values)) - np.repeat(starts, sizes)
+    keys = _PLACE_KEYS[places] if sizes.max() <= len(_PLACE_KEYS) else _place_keys(places)
+    keys *= values[first:]
+    return mix(np.add.reduceat(keys, starts - first))
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -93,17 +101,12 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, separators: np.ndarray) ->
     """Hash each word of find_words, with A-Z read as a-z."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverse = _powers_to(len(data))
-    values = np.where(separators, np.uint64(0), _BYTE_VALUES)[data]
-    values *= powers[: len(data)]
-    return mix(np.add.reduceat(values, starts) * inverse[starts])
+    return _run_sums(np.where(separators, np.uint64(0), _BYTE_VALUES)[data], starts)
 
 
-def polynomial(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash each run of values that begins at one of ``starts`` and lasts until the next."""
-    powers, inverse = _powers_to(len(values))
-    weighted = (values.astype(np.uint64) + np.uint64(1)) * powers[: len(values)]
-    return mix(np.add.reduceat(weighted, starts) * inverse[starts])
+    return _run_sums(values.astype(np.uint64) + np.uint64(1), starts)
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
