@@ -3,6 +3,11 @@
 Documents whose language can't be told are removed, then exact copies, near
 copies and documents contaminated by the benchmark. What is left is encoded.
 Each stage is written as Parquet before the next one reads it.
+
+Null and empty texts have no language, so they go in the first stage. Of equal
+texts the one with the largest id stays, of near copies the one with the
+smallest. Ids must be unique: rows that share one stay or go together. Long
+texts are handled whole. An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -37,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts: (doc_id, n_tokens, ids, decoded), where ``decoded`` is the text read back from the ids."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path())
-    encoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    encoded = bpe.encode_and_decode(docs, vocabulary)
     return encoded.selectExpr("doc_id", "octet_length(ids) div 4 AS n_tokens", "ids", "decoded")
 
 
