@@ -39,7 +39,7 @@ from vaultmart.llm.pretokens import PieceEncoder, SpacedWordEncoder, library_enc
 from vaultmart.session import stored
 
 #: Text that one block of documents holds, about.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
 #: Neighbouring values that one stretch of a galloping search holds.
 STRETCH = 128
 _BLANK = "▁"
