@@ -2,16 +2,19 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, pandas_rows, spark_rows
 from tests.conftest import duck
 from vaultmart.plans.mart import REPORTS, PublishedMart, report_changes
 from vaultmart.plans.sql import reference_sql
-from vaultmart.plans.warehouse import Interrupted, Warehouse
+from vaultmart.plans.staging import extract_times
+from vaultmart.plans.warehouse import SATELLITES, Interrupted, Warehouse
 from vaultmart.session import run_dir
 from vaultmart.sources.store import TableStore
-from vaultmart.sources.tables import read_sheets
+from vaultmart.sources.tables import Sheets, read_sheets
 
 
 def _counts(warehouse):
@@ -67,6 +70,69 @@ def test_the_vault_has_no_orphans_and_one_row_per_hub_key(whole):
     assert all(r["max_versions"] == 1 for name, r in tables.items() if name.startswith(("hub_", "link_")))
 
 
+@pytest.mark.parametrize("entity", ["customer", "order", "sales"])
+def test_versions_and_published_rows_per_record_source(whole, small, entity):
+    expected = duck(small).execute(f"""
+        SELECT strftime(load_dts, '%Y-%m-%d %H:%M:%S'), count(*), count(*) FILTER (last_seen_dts = (SELECT max(extracted_at) FROM order_lines))
+        FROM ({reference_sql(f"{entity}_versions")}) GROUP BY load_dts""").fetchall()
+    found = whole.lineage().where(F.col("mart_table") == entity).drop("mart_table").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_lineage_adds_up_to_satellites_and_mart(whole):
+    counts, totals = _counts(whole), whole.lineage().groupBy("mart_table").agg(F.sum("versions"), F.sum("published_rows")).collect()
+    assert {name: tuple(rest) for name, *rest in totals} == {
+        entity: (counts[table], counts[entity]) for entity, table in SATELLITES.items()
+    }
+    assert not any("record_source" in whole.mart(entity).columns for entity in SATELLITES)
+
+
+@pytest.mark.parametrize("problem", ["duplicate", "orphan"])
+def test_a_planted_key_fault_stops_the_load(spark, small, problem):
+    def plant(step):
+        if step != "2:checks":
+            return
+        store = warehouse.store
+        if problem == "duplicate":
+            store.append(store.read("hub_customer", before=2).limit(1), "hub_customer", 2)
+        else:
+            store.append(store.read_load("link_sales", 2).limit(1).withColumn("sales_id", F.lit(-1).cast("long"))
+                         .withColumn("product_id", F.lit(-5).cast("long")), "link_sales", 2)
+
+    warehouse = Warehouse(TableStore(spark, run_dir(spark, "warehouse-test")), on_step=plant)
+    with pytest.raises(ValueError, match="hub_customer: duplicate" if problem == "duplicate" else "product_id -5 has no parent"):
+        warehouse.refresh(read_sheets(spark, small))
+    assert not warehouse.store.has_version("mart_sales", 2)
+
+
+def test_no_file_keeps_an_erased_name_and_later_loads_do_not_bring_it_back(spark, small):
+    sheets = read_sheets(spark, small)
+    *_, last = extract_times(sheets.lines)
+    early = Sheets(*(sheet.where(F.col("extracted_at") < F.lit(last)) for sheet in (sheets.lines, sheets.returns, sheets.managers)))
+    warehouse = Warehouse(TableStore(spark, run_dir(spark, "warehouse-test")))
+    warehouse.refresh(early)
+    before, rows = _counts(warehouse), warehouse.satellite("customer").count()
+    assert warehouse.expire_customers(early.lines, 500) == []
+    assert (_counts(warehouse), warehouse.satellite("customer").count()) == (before, rows)
+    paths = {table: warehouse.store.current_paths(table) for table in ("sat_customer", "mart_customer", "stage_lines")}
+    assert warehouse.expire_customers(early.lines, 500) == []
+    assert paths == {table: warehouse.store.current_paths(table) for table in paths}
+    warehouse.refresh(sheets)
+
+    expired = [row.customer_id for row in warehouse.store.read("expired_customers").collect()]
+    names = sheets.lines.groupBy("customer_name").agg(F.min(F.col("customer_id").isin(expired)).alias("gone")).where("gone").collect()
+    names = {row.customer_name for row in names if row.customer_name}
+    assert len(names) > 5
+    for folder, _, files in os.walk(warehouse.store.root.removeprefix("file:")):
+        for file in files:
+            if file.endswith(".parquet"):
+                content = pq.read_table(os.path.join(folder, file)).to_pandas()
+                text = "\n".join(content.select_dtypes("object").astype(str).apply("\n".join, axis=1)) if len(content) else ""
+                assert not [name for name in names if name in text], folder
+    versions = warehouse.satellite("customer").where(F.col("customer_id").isin(expired)).collect()
+    assert versions and all(row.city is None and row.postal_code is None for row in versions)
+
+
 def test_resume_after_a_stop_and_a_half_written_table(spark, small, whole):
     sheets = read_sheets(spark, small)
     stop_at = "2:sat_customer"

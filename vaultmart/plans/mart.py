@@ -9,7 +9,7 @@ them and is added to the order table by ``enrich_orders``.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,27 +85,27 @@ class PublishedMart:
         return self.lines(products, shipments, sales, columns).join(self.dim_order, "order_id", "left")
 
 
-def report_changes(store: TableStore) -> DataFrame:
-    """Per load and report: the rows it returns on that load's mart, and how many the previous load's did not have.
-
-    Every load's mart stays readable, so this gives the same answer whenever
-    it runs.
-    """
-    log = store.read("load_log")
+def report_rows(mart: PublishedMart) -> DataFrame:
+    """The rows that each report returns on ``mart``, as (report, row), a row being its columns in JSON."""
     parts = []
-    for load_no, in log.select("load_no").orderBy("load_no").collect():
-        for name, report in REPORTS.items():
-            now = report(PublishedMart(store, load_no))
-            row = F.to_json(F.struct(*now.columns), {"ignoreNullFields": "false"}).alias("row")
-            rows = now.select(row)
-            if load_no == 1:
-                marked = rows.withColumn("known", F.lit(None).cast("boolean"))
-            else:
-                before = report(PublishedMart(store, load_no - 1)).select(row).distinct()
-                marked = rows.join(before.withColumn("known", F.lit(True)), "row", "left")
-            parts.append(marked.agg(F.count("*").alias("row_count"), F.count_if(F.col("known").isNull()).alias("changed_rows"))
-                         .select(F.lit(load_no).alias("load_no"), F.lit(name).alias("report"), "row_count", "changed_rows"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return log.join(out, "load_no").select("extracted_at", "report", "row_count", "changed_rows")
+    for name, report in REPORTS.items():
+        now = report(mart)
+        parts.append(now.select(F.lit(name).alias("report"), F.to_json(F.struct(*now.columns), {"ignoreNullFields": "false"}).alias("row")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def count_changes(now: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Per report, the number of rows in ``now``, and of those that ``before`` lacks: (report, row_count, changed_rows)."""
+    known = F.lit(None).cast("boolean")
+    if before is None:
+        marked = now.withColumn("known", known)
+    else:
+        marked = now.join(before.distinct().withColumn("known", F.lit(True)), ["report", "row"], "left")
+    names = now.sparkSession.createDataFrame([(name,) for name in REPORTS], "report string")
+    counts = marked.groupBy("report").agg(F.count("*").alias("row_count"), F.count_if(F.col("known").isNull()).alias("changed_rows"))
+    return names.join(counts, "report", "left").na.fill(0)
+
+
+def report_changes(store: TableStore) -> DataFrame:
+    """Per load and report, what the refresh counted after that load: (extracted_at, report, row_count, changed_rows)."""
+    return store.read("report_changes").select("extracted_at", "report", "row_count", "changed_rows")

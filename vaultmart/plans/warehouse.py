@@ -5,14 +5,18 @@ has not loaded yet, in ascending ``extracted_at``. Per extract it
 
 1. stages the three sheets (lines validated, rejected rows quarantined),
 2. extends the key maps, numbering new keys above the highest id so far,
-3. loads the five hubs and the sales link, and their satellites,
-4. checks primary and foreign keys and reconciles the sales fact with the
+3. loads the five hubs and the sales link, and their satellites, every row
+   marked with the record source that brought it,
+4. checks the keys of the rows it added and reconciles the sales fact with the
    extract's lines, refusing to publish on any violation,
-5. publishes the current versions as the six mart tables,
-6. installs the reports on them as SQL views and table functions.
+5. publishes the current versions as the six mart tables, runs the reports on
+   them and counts what changed since the load before,
+6. installs the reports as SQL views and table functions.
 
-Hubs, the link, the key maps and the load log only grow, so a load writes just
-their new rows. Every write is a new committed version tagged with the load number, so
+After the last load it counts rows, versions and orphans of the whole vault.
+
+All vault tables, the key maps and the load log only grow: a load writes just
+their new rows, and of satellites only what changed. Every write is a new committed version tagged with the load number, so
 a refresh stopped anywhere resumes with the first table that has no version
 for the load, and a refresh of already loaded extracts writes nothing.
 """
@@ -28,18 +32,18 @@ from pyspark.sql import functions as F
 from vaultmart.functions.expressions import hash_key, record_hash, ts_literal
 from vaultmart.functions.ids import dense_ids, spread_splits
 from vaultmart.operators.relational import join_on_tuple
-from vaultmart.plans import checks, sql_reports
-from vaultmart.plans.mart import PublishedMart
+from vaultmart.plans import checks, retention, satellites, sql_reports
+from vaultmart.plans.mart import PublishedMart, count_changes, report_rows
 from vaultmart.plans.staging import (kept_lines, quarantined_rows, staged_lines, staged_returns)
 from vaultmart.plans.star import (FACT_COLUMNS, PRODUCT_ATTRS, SHIPMENT_ATTRS, customers_by_extract,
                                   fact_lines_of, managers_by_extract, orders_by_extract,
                                   tuples_by_extract)
-from vaultmart.plans.vault import (ENTITIES, HUB_ENTITIES, SALES_IDS, current_versions, load_satellite,
-                                   new_hub_rows)
+from vaultmart.plans.vault import ENTITIES, HUB_ENTITIES, SALES_IDS, new_hub_rows
 from vaultmart.sources.store import TableStore
 from vaultmart.sources.tables import Sheets
 
 MART_TABLES = ["manager", "order", "customer", "product", "shipment", "sales"]
+SATELLITES = {entity: "lsat_sales" if entity == "sales" else f"sat_{entity}" for entity in MART_TABLES}
 VAULT_COLUMNS = ("load_dts", "last_seen_dts", "record_source", "record_hash", "row_num")
 HUB_BK = {"manager": "manager_bk", "order": "order_bk", "customer": "customer_bk",
           "product": "product_bk", "shipment": "shipment_bk"}
@@ -77,6 +81,12 @@ class Warehouse:
             self.store.append(new, table, load_no)
         return self.store.read(table)
 
+    def satellite(self, entity: str) -> DataFrame:
+        """Every version of an entity: key, attributes, record hash, record source, first and last time seen."""
+        newest = self.loaded_extracts()[-1]
+        versions = satellites.merged(self.store.read(SATELLITES[entity]), ENTITIES[entity].key)
+        return versions.withColumn("last_seen_dts", F.coalesce("closed_dts", ts_literal(newest))).drop("closed_dts")
+
     def _prev(self, table: str, load_no: int) -> DataFrame | None:
         return self.store.read(table, before=load_no)
 
@@ -105,27 +115,31 @@ class Warehouse:
                 continue
             if done and at < done[-1]:
                 raise ValueError(f"extract {at} is older than the loaded {done[-1]}")
-            self.load_extract(sheets, at, len(done) + 1)
+            self.load_extract(sheets, at, len(done) + 1, done[-1] if done else None)
             done.append(at)
             self.install_reports()
+        if done and not self.store.has_version("integrity", len(done)):
+            self._put(self.check_vault(), "integrity", len(done))
 
     def install_reports(self) -> None:
         """Make the reports on the published mart callable in this session's SQL."""
         sql_reports.register_reports(self.spark, PublishedMart(self.store))
 
-    def load_extract(self, sheets: Sheets, at, load_no: int) -> None:
-        lit_at = ts_literal(at)
+    def load_extract(self, sheets: Sheets, at, load_no: int, previous=None, source: str | None = None) -> None:
+        """Load one extract. ``previous`` is the time of the load before, ``source`` the record source, by default this time."""
+        lit_at, source = ts_literal(at), source or f"{at:%Y-%m-%d %H:%M:%S}"
+        expired = self.store.read(retention.EXPIRED)
         lines = sheets.lines.where(F.col("extracted_at") == lit_at)
         returns = sheets.returns.where(F.col("extracted_at") == lit_at)
         managers = sheets.managers.where(F.col("extracted_at") == lit_at)
 
         # 1. stage
-        valid = staged_lines(lines)
+        valid = retention.erase(staged_lines(lines), expired)
         if not self.store.has_version("stage_lines", load_no) and valid.limit(1).count() == 0:
             # Nothing is written for a refused extract, so a corrected one can still be loaded.
             raise ValueError(f"extract {at} has no valid lines; refusing an empty snapshot")
         staged = self._put(valid, "stage_lines", load_no)
-        rejected = self._put(quarantined_rows(lines), "quarantine_lines", load_no)
+        rejected = self._put(retention.erase(quarantined_rows(lines), expired), "quarantine_lines", load_no)
         returns = self._put(staged_returns(returns), "stage_returns", load_no)
         managers = self._put(managers, "stage_managers", load_no)
         kept = kept_lines(staged, managers)
@@ -163,33 +177,34 @@ class Warehouse:
         }
         for entity in HUB_ENTITIES:
             spec = ENTITIES[entity]
-            self._add(new_hub_rows(self._prev(f"hub_{entity}", load_no), snapshots[entity], spec.key, at),
-                      f"hub_{entity}", load_no)
+            new = new_hub_rows(self._prev(f"hub_{entity}", load_no), snapshots[entity], spec.key, at)
+            self._add(new.withColumn("record_source", F.lit(source)), f"hub_{entity}", load_no)
         link_new = snapshots["sales"].select(
             "sales_id", hash_key("sales_id").alias("sales_bk"), *SALES_IDS,
             *[hash_key(ENTITIES[e].key).alias(HUB_BK[e]) for e in HUB_ENTITIES],
-            lit_at.alias("load_dts"))
+            lit_at.alias("load_dts"), F.lit(source).alias("record_source"))
         link_prev = self._prev("link_sales", load_no)
         if link_prev is not None:
             link_new = link_new.join(link_prev.select("sales_id"), "sales_id", "left_anti")
         self._add(link_new, "link_sales", load_no)
-        for entity in MART_TABLES:
+        for entity, table in SATELLITES.items():
             spec = ENTITIES[entity]
-            table = "lsat_sales" if entity == "sales" else f"sat_{entity}"
             incoming = snapshots[entity].withColumn("record_hash", record_hash(spec.hashed))
-            self._put(load_satellite(self._prev(table, load_no), incoming, spec.key, at, check_order=False),
+            self._add(satellites.snapshot_changes(self._prev(table, load_no), incoming, spec.key, load_no, at, previous, source),
                       table, load_no)
 
-        # 4. checks, then 5. publish
+        # 4. checks, then 5. publish and report
         self.on_step(f"{load_no}:checks")
-        self.check_keys()
-        current = {entity: strip_vault_columns(current_versions(
-            self.store.read("lsat_sales" if entity == "sales" else f"sat_{entity}"), ENTITIES[entity].key))
-            for entity in MART_TABLES}
-        source = checks.source_lines(lines, managers, rejected)
-        checks.assert_reconciled(checks.reconcile_mart_with_extract(source, current["sales"]))
+        self.check_keys(load_no)
+        current = {entity: strip_vault_columns(satellites.open_versions(self.store.read(table), ENTITIES[entity].key))
+                   for entity, table in SATELLITES.items()}
+        expected = checks.source_lines(lines, managers, rejected)
+        checks.assert_reconciled(checks.reconcile_mart_with_extract(expected, current["sales"]))
         for entity in MART_TABLES:
             self._put(current[entity], f"mart_{entity}", load_no)
+        before = self._prev("report_rows", load_no)
+        rows = self._put(report_rows(PublishedMart(self.store, load_no)), "report_rows", load_no)
+        self._add(count_changes(rows, before).withColumn("extracted_at", lit_at), "report_changes", load_no)
         self._add(self.spark.createDataFrame([(load_no,)], "load_no int").select(
             "load_no", lit_at.alias("extracted_at")), "load_log", load_no)
 
@@ -208,55 +223,72 @@ class Warehouse:
         return self._add(numbered, table, load_no)
 
     # ------------------------------------------------------------ checks
-    def check_keys(self) -> None:
-        """Primary keys of hubs, link and satellites; hub keys behind satellites and the link.
+    def check_keys(self, load_no: int) -> None:
+        """Check the rows that a load added to the vault: their primary keys, and the hub keys that they refer to.
 
-        All checks form one union, so they run as a single job that stops at
-        the first violation found.
+        Rows of earlier loads passed this check then. Stored keys are read, one
+        column each, but only those that an added row has are kept, so what is
+        shuffled and compared follows the size of the load. All checks form one
+        union, so they run as a single job that stops at the first violation found.
         """
-        read = self.store.read
+        def added(table: str) -> DataFrame:
+            return self.store.read_load(table, load_no)
+
         found = []
         for entity in HUB_ENTITIES:
-            key = ENTITIES[entity].key
-            hub, sat = read(f"hub_{entity}"), read(f"sat_{entity}")
-            found += [self._pk(hub, [key], f"hub_{entity}"), self._pk(sat, [key, "load_dts"], f"sat_{entity}"),
-                      self._fk(sat, hub, key, f"sat_{entity}")]
-        link, lsat = read("link_sales"), read("lsat_sales")
-        found += [self._pk(link, ["sales_id"], "link_sales"), self._pk(lsat, ["sales_id", "load_dts"], "lsat_sales"),
-                  self._fk(lsat, link, "sales_id", "lsat_sales")]
-        found += [self._fk(link, read(f"hub_{e}"), ENTITIES[e].key, "link_sales") for e in HUB_ENTITIES]
-        bad = reduce(DataFrame.unionByName, found).limit(1).collect()
+            key, hub, sat = ENTITIES[entity].key, f"hub_{entity}", f"sat_{entity}"
+            versions = satellites.versions_of(added(sat))
+            found += [self._repeated(added(hub), [key], hub), self._stored_before(added(hub), hub, key, load_no),
+                      self._repeated(versions, [key, "load_dts"], sat), self._orphans(versions, hub, key, sat)]
+        link, versions = added("link_sales"), satellites.versions_of(added("lsat_sales"))
+        found += [self._repeated(link, ["sales_id"], "link_sales"), self._stored_before(link, "link_sales", "sales_id", load_no),
+                  self._repeated(versions, ["sales_id", "load_dts"], "lsat_sales"),
+                  self._orphans(versions, "link_sales", "sales_id", "lsat_sales")]
+        found += [self._orphans(link, f"hub_{e}", ENTITIES[e].key, "link_sales") for e in HUB_ENTITIES]
+        bad = reduce(DataFrame.unionByName, [part for part in found if part is not None]).limit(1).collect()
         if bad:
             raise ValueError(f"key check failed: {bad[0]['problem']}")
 
     @staticmethod
-    def _pk(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    def _repeated(df: DataFrame, keys: list[str], name: str) -> DataFrame:
         dup = (df.groupBy(*keys).count()
                .where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys], F.col("count") > 1)))
         return dup.select(F.concat(F.lit(f"{name}: duplicate or NULL key "),
                                    F.to_json(F.struct(*keys))).alias("problem"))
 
-    @staticmethod
-    def _fk(child: DataFrame, parent: DataFrame, key: str, name: str) -> DataFrame:
-        orphans = child.select(key).join(parent.select(key), key, "left_anti")
-        return orphans.select(F.concat(F.lit(f"{name}: {key} "), F.col(key).cast("string"),
-                                       F.lit(" has no parent")).alias("problem"))
+    def _stored_before(self, added: DataFrame, table: str, key: str, load_no: int) -> DataFrame | None:
+        """Added keys that an earlier load had stored already."""
+        stored = self._prev(table, load_no)
+        if stored is None:
+            return None
+        return stored.select(key).join(added.select(key), key, "left_semi").select(
+            F.concat(F.lit(f"{table}: duplicate or NULL key "), F.to_json(F.struct(key))).alias("problem"))
+
+    def _orphans(self, added: DataFrame, parent: str, key: str, name: str) -> DataFrame:
+        """Added rows whose key is not in the ``parent`` table."""
+        keys = added.select(key).distinct()
+        known = self.store.read(parent).select(key).join(keys, key, "left_semi")
+        return keys.join(known, key, "left_anti").select(
+            F.concat(F.lit(f"{name}: {key} "), F.coalesce(F.col(key).cast("string"), F.lit("NULL")), F.lit(" has no parent")).alias("problem"))
 
     def integrity(self) -> DataFrame:
+        """The result of :meth:`check_vault` after the latest refresh."""
+        return self.store.read("integrity")
+
+    def check_vault(self) -> DataFrame:
         """Rows, keys, versions per key and orphans of every vault table: one row per table.
 
         An orphan lacks a parent row for any of its ids; a NULL id has none.
         """
-        read = self.store.read
         tables = [(f"hub_{e}", ENTITIES[e].key, []) for e in HUB_ENTITIES]
         tables += [(f"sat_{e}", ENTITIES[e].key, [(f"hub_{e}", ENTITIES[e].key)]) for e in HUB_ENTITIES]
         hubs = [(f"hub_{e}", ENTITIES[e].key) for e in HUB_ENTITIES]
         tables += [("link_sales", "sales_id", hubs), ("lsat_sales", "sales_id", [*hubs, ("link_sales", "sales_id")])]
         parts = []
         for name, key, parents in tables:
-            rows = read(name).select(key, *[k for _, k in parents if k != key], F.lit(0).alias("_missing"))
+            rows = self._vault_rows(name).select(key, *[k for _, k in parents if k != key], F.lit(0).alias("_missing"))
             for parent, parent_key in parents:
-                known = read(parent).select(parent_key, F.lit(1).alias("_found")).distinct()
+                known = self.store.read(parent).select(parent_key, F.lit(1).alias("_found")).distinct()
                 rows = rows.join(known, parent_key, "left").withColumn(
                     "_missing", F.when(F.col("_found").isNull(), 1).otherwise(F.col("_missing"))).drop("_found")
             per_key = rows.groupBy(key).agg(F.count("*").alias("_n"), F.sum("_missing").alias("_missing"))
@@ -269,7 +301,39 @@ class Warehouse:
                      "max_versions", "orphans"))
         return reduce(DataFrame.unionByName, parts)
 
+    def _vault_rows(self, table: str) -> DataFrame:
+        """A table's rows; of a satellite, its versions."""
+        rows = self.store.read(table)
+        return satellites.versions_of(rows) if table in SATELLITES.values() else rows
+
+    # ------------------------------------------------------------ upkeep
+    def compact(self) -> None:
+        """Write each satellite's changes anew with one row per version."""
+        for entity, table in SATELLITES.items():
+            self.store.rewrite(satellites.compacted(self.store.read(table), ENTITIES[entity].key), table)
+
+    def expire_customers(self, lines: DataFrame, retention_days: int) -> list[str]:
+        """Erase names and addresses of customers without orders for ``retention_days``, history included.
+
+        ``lines`` are the order lines of all extracts. Returns folders of
+        earlier runs that still hold older copies; their owner has to remove them.
+        """
+        left = retention.expire(self.store, lines, retention_days, ENTITIES["customer"].hashed)
+        # Reports show customer names too.
+        self.store.rewrite(report_rows(PublishedMart(self.store)), "report_rows")
+        return left + self.store.remove_superseded("report_rows")
+
     # ------------------------------------------------------------ outputs
+    def lineage(self) -> DataFrame:
+        """Per mart table and record source: the versions it brought, and how many of them the mart shows."""
+        parts = []
+        for entity, table in SATELLITES.items():
+            versions = satellites.merged(self.store.read(table), ENTITIES[entity].key)
+            parts.append(versions.groupBy("record_source").agg(
+                F.count("*").alias("versions"), F.count_if(F.col("closed_dts").isNull()).alias("published_rows"),
+            ).select(F.lit(entity).alias("mart_table"), "record_source", "versions", "published_rows"))
+        return reduce(DataFrame.unionByName, parts)
+
     def mart(self, entity: str) -> DataFrame:
         return self.store.read(f"mart_{entity}")
 
@@ -288,7 +352,7 @@ class Warehouse:
         """(table_name, row_count) of every hub, satellite, the link and the mart."""
         names = ([f"hub_{e}" for e in HUB_ENTITIES] + [f"sat_{e}" for e in HUB_ENTITIES]
                  + ["link_sales", "lsat_sales"] + [f"mart_{e}" for e in MART_TABLES])
-        parts = [self.store.read(n).agg(F.count(F.lit(1)).alias("row_count"))
+        parts = [self._vault_rows(n).agg(F.count(F.lit(1)).alias("row_count"))
                  .select(F.lit(n.replace("mart_", "")).alias("table_name"), "row_count") for n in names]
         out = parts[0]
         for p in parts[1:]:

@@ -366,6 +366,26 @@ def vault_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return wh.integrity()
 
 
+def mart_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every extract and trace the mart's rows to the extracts that brought them."""
+    wh = _warehouse(spark, "warehouse")
+    wh.refresh(read_sheets(spark, folder))
+    return wh.lineage()
+
+
+def expire_customer_data(spark: SparkSession, folder: str, retention_days: int = 730) -> DataFrame:
+    """Load every extract, erase customers past the retention period, and list all customer versions."""
+    from vaultmart.plans.retention import EXPIRED
+    from vaultmart.plans.star import CUSTOMER_ATTRS
+    sheets = read_sheets(spark, folder)
+    wh = _warehouse(spark, "warehouse")
+    wh.refresh(sheets)
+    wh.expire_customers(sheets.lines, retention_days)
+    expired = wh.store.read(EXPIRED).select("customer_id", F.lit(True).alias("erased"))
+    return (wh.satellite("customer").join(expired, "customer_id", "left")
+            .select("customer_id", *CUSTOMER_ATTRS, "load_dts", F.coalesce("erased", F.lit(False)).alias("erased")))
+
+
 def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
     from vaultmart.plans import warehouse
     wh = _warehouse(spark, "warehouse")

@@ -23,6 +23,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Folders that this object wrote, the only ones that it may remove.
+        self._own: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,8 +46,28 @@ class TableStore:
         return f"{load_no:06d}"
 
     def has_version(self, table: str, load_no: int) -> bool:
-        prefix = self.version_name(load_no) + "-"
-        return any(n.startswith(prefix) for n in self._committed(table))
+        return bool(self._of_load(table, load_no))
+
+    def _of_load(self, table: str, load_no: int) -> list[str]:
+        starts = (self.version_name(load_no) + "-", self.version_name(load_no) + ".")
+        return [n for n in self._committed(table) if n.startswith(starts)]
+
+    def read_load(self, table: str, load_no: int) -> DataFrame:
+        """The rows that load ``load_no`` wrote to ``table``."""
+        return self.spark.read.parquet(*[f"{self.root}/{table}/{n}" for n in self._of_load(table, load_no)])
+
+    def remove_superseded(self, table: str) -> list[str]:
+        """Remove the folders that readers of the table no longer use, if this object wrote them; return the others."""
+        current, left = self.current_paths(table), []
+        for name in self._committed(table):
+            path = f"{self.root}/{table}/{name}"
+            if path in current:
+                continue
+            if path in self._own:
+                self._fs.delete(self._Path(path), True)
+            else:
+                left.append(path)
+        return left
 
     def current_paths(self, table: str, before: int | None = None) -> list[str]:
         """The folders that make up the table, as of the loads before ``before`` if given."""
@@ -76,12 +98,14 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._own.add(path)
         return path
 
     def append(self, df: DataFrame, table: str, load_no: int) -> str:
         """Commit ``df`` as rows added to ``table`` by load ``load_no``."""
         path = f"{self.root}/{table}/{self.version_name(load_no)}-{uuid.uuid4().hex[:8]}.part"
         df.write.mode("errorifexists").parquet(path)
+        self._own.add(path)
         return path
 
     def rewrite(self, df: DataFrame, table: str) -> str:
@@ -97,6 +121,7 @@ class TableStore:
         load, _, revision = names[-1].split("-")[0].partition(".")
         path = f"{self.root}/{table}/{load}.{int(revision or 0) + 1:03d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
+        self._own.add(path)
         return path
 
     def point_to_current(self, table: str) -> str:
