@@ -457,3 +457,37 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     from vaultmart.plans import histories
 
     return histories.product_price_changes(spark.read.parquet(f"{folder}/product_prices.parquet"))
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import restatements
+
+    return restatements.sales_restatements(read_sheets(spark, folder).lines)
+
+
+def check_agreed_prices(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import pricing
+
+    return pricing.check_agreed_prices(read_sheets(spark, folder).lines, spark.read.parquet(f"{folder}/product_prices.parquet"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import baskets
+
+    return baskets.products_bought_together(star_of(spark, folder).materialize("kept_all"))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    from vaultmart.plans import baskets
+
+    return baskets.recommend_products(star_of(spark, folder).materialize("current_lines"))
+
+
+def weekly_demand_forecast(spark: SparkSession, folder: str, start=None) -> DataFrame:
+    """Forecast weekly demand from ``start``, a Monday (default: 2015-07-06)."""
+    import datetime as dt
+
+    from vaultmart.plans import forecast
+
+    lines = star_of(spark, folder).lines_with_order(columns=["order_id", "product_sub_category", "quantity_ordered_new"])
+    return forecast.weekly_demand_forecast(lines, start or dt.date(2015, 7, 6))
