@@ -11,7 +11,8 @@ has not loaded yet, in ascending ``extracted_at``. Per extract it
    extract's lines, refusing to publish on any violation,
 5. publishes the current versions as the six mart tables, runs the reports on
    them and counts what changed since the load before,
-6. installs the reports as SQL views and table functions.
+6. points the names of the catalog, if one is given, to the new tables, and
+   installs the reports as SQL views and table functions.
 
 After the last load it counts rows, versions and orphans of the whole vault.
 
@@ -33,6 +34,7 @@ from vaultmart.functions.expressions import hash_key, record_hash, ts_literal
 from vaultmart.functions.ids import dense_ids, spread_splits
 from vaultmart.operators.relational import join_on_tuple
 from vaultmart.plans import checks, retention, satellites, sql_reports
+from vaultmart.plans.catalog import Catalog
 from vaultmart.plans.mart import PublishedMart, count_changes, report_rows
 from vaultmart.plans.staging import (kept_lines, quarantined_rows, staged_lines, staged_returns)
 from vaultmart.plans.star import (FACT_COLUMNS, PRODUCT_ATTRS, SHIPMENT_ATTRS, customers_by_extract,
@@ -59,10 +61,11 @@ class Interrupted(RuntimeError):
 
 
 class Warehouse:
-    """A vault and mart kept in a :class:`TableStore`."""
+    """A vault and mart kept in a :class:`TableStore`, and named in ``catalog`` if given."""
 
-    def __init__(self, store: TableStore, on_step: Callable[[str], None] | None = None):
+    def __init__(self, store: TableStore, on_step: Callable[[str], None] | None = None, catalog: Catalog | None = None):
         self.store = store
+        self.catalog = catalog
         self.spark = store.spark
         self.on_step = on_step or (lambda name: None)
 
@@ -109,6 +112,7 @@ class Warehouse:
         extracts = [r[0] for r in times.distinct().orderBy("extracted_at").collect() if r[0] is not None]
         done = self.loaded_extracts()
         if done:
+            self.update_catalog()
             self.install_reports()
         for at in extracts:
             if at in done:
@@ -121,6 +125,11 @@ class Warehouse:
         if done and not self.store.has_version("integrity", len(done)):
             self._put(self.check_vault(), "integrity", len(done))
 
+    def update_catalog(self) -> None:
+        """Point the catalog's names to the current versions of all tables."""
+        if self.catalog is not None:
+            self.catalog.point_to(self.store, self.loaded_extracts()[-1])
+
     def install_reports(self) -> None:
         """Make the reports on the published mart callable in this session's SQL."""
         sql_reports.register_reports(self.spark, PublishedMart(self.store))
@@ -205,6 +214,9 @@ class Warehouse:
         before = self._prev("report_rows", load_no)
         rows = self._put(report_rows(PublishedMart(self.store, load_no)), "report_rows", load_no)
         self._add(count_changes(rows, before).withColumn("extracted_at", lit_at), "report_changes", load_no)
+        if self.catalog is not None:
+            self.catalog.point_to(self.store, at)
+            self._add(self.catalog.row_counts().withColumn("extracted_at", lit_at), "catalog_counts", load_no)
         self._add(self.spark.createDataFrame([(load_no,)], "load_no int").select(
             "load_no", lit_at.alias("extracted_at")), "load_log", load_no)
 
@@ -311,6 +323,7 @@ class Warehouse:
         """Write each satellite's changes anew with one row per version."""
         for entity, table in SATELLITES.items():
             self.store.rewrite(satellites.compacted(self.store.read(table), ENTITIES[entity].key), table)
+        self.update_catalog()
 
     def expire_customers(self, lines: DataFrame, retention_days: int) -> list[str]:
         """Erase names and addresses of customers without orders for ``retention_days``, history included.
@@ -319,6 +332,7 @@ class Warehouse:
         earlier runs that still hold older copies; their owner has to remove them.
         """
         left = retention.expire(self.store, lines, retention_days, ENTITIES["customer"].hashed)
+        self.update_catalog()
         # Reports show customer names too.
         self.store.rewrite(report_rows(PublishedMart(self.store)), "report_rows")
         return left + self.store.remove_superseded("report_rows")
@@ -390,4 +404,5 @@ def enrich_orders(warehouse: Warehouse) -> DataFrame:
                         F.col("expected_processing_time").cast("int")))
     # The rewrite is a new committed revision, so readers switch to it in one step.
     store.rewrite(enriched, "mart_order")
+    warehouse.update_catalog()
     return store.read("mart_order")

@@ -373,6 +373,17 @@ def mart_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return wh.lineage()
 
 
+def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every extract, name the tables in Spark's catalog, and show what each name counted after each load."""
+    from vaultmart.plans.catalog import Catalog
+    from vaultmart.plans.warehouse import Warehouse
+    from vaultmart.session import run_dir
+    from vaultmart.sources.store import TableStore
+    wh = Warehouse(TableStore(spark, run_dir(spark, "warehouse")), catalog=Catalog(spark))
+    wh.refresh(read_sheets(spark, folder))
+    return wh.store.read("catalog_counts").select("extracted_at", "database_name", "table_name", "row_count")
+
+
 def expire_customer_data(spark: SparkSession, folder: str, retention_days: int = 730) -> DataFrame:
     """Load every extract, erase customers past the retention period, and list all customer versions."""
     from vaultmart.plans.retention import EXPIRED
