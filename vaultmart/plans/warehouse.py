@@ -17,7 +17,9 @@ has not loaded yet, in ascending ``extracted_at``. Per extract it
 After the last load it counts rows, versions and orphans of the whole vault.
 
 All vault tables, the key maps and the load log only grow: a load writes just
-their new rows, and of satellites only what changed. Every write is a new committed version tagged with the load number, so
+their new rows, and of satellites only what changed. Tables that don't need
+each other are written at the same time, so that small ones don't leave the
+executors idle. Every write is a new committed version tagged with the load number, so
 a refresh stopped anywhere resumes with the first table that has no version
 for the load, and a refresh of already loaded extracts writes nothing.
 """
@@ -25,8 +27,10 @@ for the load, and a refresh of already loaded extracts writes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,19 +74,33 @@ class Warehouse:
         self.on_step = on_step or (lambda name: None)
 
     # ------------------------------------------------------------ helpers
+    def _commit(self, write: Callable, rows: Callable[[], DataFrame], table: str, load_no: int) -> DataFrame:
+        if not self.store.has_version(table, load_no):
+            write(rows(), table, load_no)
+        return self.store.read(table)
+
     def _put(self, df: DataFrame, table: str, load_no: int) -> DataFrame:
         """Write ``table`` for load ``load_no`` unless already committed; return the stored rows."""
         self.on_step(f"{load_no}:{table}")
-        if not self.store.has_version(table, load_no):
-            self.store.write(df, table, load_no)
-        return self.store.read(table)
+        return self._commit(self.store.write, lambda: df, table, load_no)
 
     def _add(self, new: DataFrame, table: str, load_no: int) -> DataFrame:
         """Append the rows that load ``load_no`` adds to ``table`` unless already committed; return the whole table."""
         self.on_step(f"{load_no}:{table}")
-        if not self.store.has_version(table, load_no):
-            self.store.append(new, table, load_no)
-        return self.store.read(table)
+        return self._commit(self.store.append, lambda: new, table, load_no)
+
+    def _together(self, write: Callable, tables: dict[str, Callable[[], DataFrame]], load_no: int) -> list[DataFrame]:
+        """Write or append several tables that don't need each other at the same time; return their stored rows.
+
+        The step hook is called for each table in turn. If it stops the
+        refresh, tables started before are still completed.
+        """
+        running = []
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for table, rows in tables.items():
+                self.on_step(f"{load_no}:{table}")
+                running.append(pool.submit(inheritable_thread_target(self.spark)(self._commit), write, rows, table, load_no))
+        return [task.result() for task in running]
 
     def satellite(self, entity: str) -> DataFrame:
         """Every version of an entity: key, attributes, record hash, record source, first and last time seen."""
@@ -139,38 +157,42 @@ class Warehouse:
         lit_at, source = ts_literal(at), source or f"{at:%Y-%m-%d %H:%M:%S}"
         expired = self.store.read(retention.EXPIRED)
         lines = sheets.lines.where(F.col("extracted_at") == lit_at)
-        returns = sheets.returns.where(F.col("extracted_at") == lit_at)
-        managers = sheets.managers.where(F.col("extracted_at") == lit_at)
+        returns_sheet = sheets.returns.where(F.col("extracted_at") == lit_at)
+        managers_sheet = sheets.managers.where(F.col("extracted_at") == lit_at)
 
         # 1. stage
         valid = retention.erase(staged_lines(lines), expired)
         if not self.store.has_version("stage_lines", load_no) and valid.limit(1).count() == 0:
             # Nothing is written for a refused extract, so a corrected one can still be loaded.
             raise ValueError(f"extract {at} has no valid lines; refusing an empty snapshot")
-        staged = self._put(valid, "stage_lines", load_no)
-        rejected = self._put(retention.erase(quarantined_rows(lines), expired), "quarantine_lines", load_no)
-        returns = self._put(staged_returns(returns), "stage_returns", load_no)
-        managers = self._put(managers, "stage_managers", load_no)
+        staged, rejected, returns, managers = self._together(self.store.write, {
+            "stage_lines": lambda: valid,
+            "quarantine_lines": lambda: retention.erase(quarantined_rows(lines), expired),
+            "stage_returns": lambda: staged_returns(returns_sheet),
+            "stage_managers": lambda: managers_sheet,
+        }, load_no)
         kept = kept_lines(staged, managers)
 
         # 2. key maps; bucket bounds come from one scan each of the staged row ids and sheet rows
         row_splits = spread_splits(staged.select("row_id"), "row_id")
         sheet_splits = spread_splits(managers.select("sheet_row"), "sheet_row")
-        manager_map = self._extend_map(
-            "keymap_manager", load_no,
-            managers.groupBy("region", "manager").agg(F.min("sheet_row").alias("_first")),
-            ["region", "manager"], "manager_id", ["_first", "region", "manager"], sheet_splits)
-        product_map = self._extend_map(
-            "keymap_product", load_no,
-            kept.groupBy(*PRODUCT_ATTRS).agg(F.min("row_id").alias("_first")),
-            PRODUCT_ATTRS, "product_id", ["_first"], row_splits)
-        shipment_map = self._extend_map(
-            "keymap_shipment", load_no,
-            kept.groupBy(*SHIPMENT_ATTRS).agg(F.min("row_id").alias("_first")),
-            SHIPMENT_ATTRS, "shipping_id", ["_first"], row_splits)
-        sales_map = self._extend_map(
-            "keymap_sales", load_no, kept.select("row_id", F.col("row_id").alias("_first")),
-            ["row_id"], "sales_id", ["_first"], row_splits)
+
+        def firsts(attrs: list[str]) -> DataFrame:
+            return kept.groupBy(*attrs).agg(F.min("row_id").alias("_first"))
+
+        manager_map, product_map, shipment_map, sales_map = self._together(self.store.append, {
+            "keymap_manager": lambda: self._new_ids(
+                "keymap_manager", load_no,
+                managers.groupBy("region", "manager").agg(F.min("sheet_row").alias("_first")),
+                ["region", "manager"], "manager_id", ["_first", "region", "manager"], sheet_splits),
+            "keymap_product": lambda: self._new_ids(
+                "keymap_product", load_no, firsts(PRODUCT_ATTRS), PRODUCT_ATTRS, "product_id", ["_first"], row_splits),
+            "keymap_shipment": lambda: self._new_ids(
+                "keymap_shipment", load_no, firsts(SHIPMENT_ATTRS), SHIPMENT_ATTRS, "shipping_id", ["_first"], row_splits),
+            "keymap_sales": lambda: self._new_ids(
+                "keymap_sales", load_no, kept.select("row_id", F.col("row_id").alias("_first")),
+                ["row_id"], "sales_id", ["_first"], row_splits),
+        }, load_no)
 
         # 3. snapshots of this extract, then hubs, link and satellites
         manager_ids = managers_by_extract(managers, manager_map)
@@ -184,33 +206,39 @@ class Warehouse:
             "sales": (facts.groupBy("sales_id").agg(F.min(F.struct(*FACT_COLUMNS[1:])).alias("_t"))
                       .select("sales_id", *[F.col(f"_t.{c}").alias(c) for c in FACT_COLUMNS[1:]])),
         }
-        for entity in HUB_ENTITIES:
-            spec = ENTITIES[entity]
-            new = new_hub_rows(self._prev(f"hub_{entity}", load_no), snapshots[entity], spec.key, at)
-            self._add(new.withColumn("record_source", F.lit(source)), f"hub_{entity}", load_no)
-        link_new = snapshots["sales"].select(
-            "sales_id", hash_key("sales_id").alias("sales_bk"), *SALES_IDS,
-            *[hash_key(ENTITIES[e].key).alias(HUB_BK[e]) for e in HUB_ENTITIES],
-            lit_at.alias("load_dts"), F.lit(source).alias("record_source"))
-        link_prev = self._prev("link_sales", load_no)
-        if link_prev is not None:
-            link_new = link_new.join(link_prev.select("sales_id"), "sales_id", "left_anti")
-        self._add(link_new, "link_sales", load_no)
-        for entity, table in SATELLITES.items():
-            spec = ENTITIES[entity]
+
+        def hub_rows(entity: str) -> DataFrame:
+            stored = self._prev(f"hub_{entity}", load_no)
+            return new_hub_rows(stored, snapshots[entity], ENTITIES[entity].key, at).withColumn("record_source", F.lit(source))
+
+        def link_rows() -> DataFrame:
+            new, stored = snapshots["sales"].select(
+                "sales_id", hash_key("sales_id").alias("sales_bk"), *SALES_IDS,
+                *[hash_key(ENTITIES[e].key).alias(HUB_BK[e]) for e in HUB_ENTITIES],
+                lit_at.alias("load_dts"), F.lit(source).alias("record_source")), self._prev("link_sales", load_no)
+            return new if stored is None else new.join(stored.select("sales_id"), "sales_id", "left_anti")
+
+        def satellite_rows(entity: str) -> DataFrame:
+            stored, spec = self._prev(SATELLITES[entity], load_no), ENTITIES[entity]
             incoming = snapshots[entity].withColumn("record_hash", record_hash(spec.hashed))
-            self._add(satellites.snapshot_changes(self._prev(table, load_no), incoming, spec.key, load_no, at, previous, source),
-                      table, load_no)
+            return satellites.snapshot_changes(stored, incoming, spec.key, load_no, at, previous, source)
+
+        self._together(self.store.append, {
+            **{f"hub_{entity}": partial(hub_rows, entity) for entity in HUB_ENTITIES},
+            "link_sales": link_rows,
+            **{table: partial(satellite_rows, entity) for entity, table in SATELLITES.items()},
+        }, load_no)
 
         # 4. checks, then 5. publish and report
         self.on_step(f"{load_no}:checks")
-        self.check_keys(load_no)
         current = {entity: strip_vault_columns(satellites.open_versions(self.store.read(table), ENTITIES[entity].key))
                    for entity, table in SATELLITES.items()}
-        expected = checks.source_lines(lines, managers, rejected)
-        checks.assert_reconciled(checks.reconcile_mart_with_extract(expected, current["sales"]))
-        for entity in MART_TABLES:
-            self._put(current[entity], f"mart_{entity}", load_no)
+        with ThreadPoolExecutor(1) as pool:
+            keys = pool.submit(inheritable_thread_target(self.spark)(self.check_keys), load_no)
+            expected = checks.source_lines(lines, managers, rejected)
+            checks.assert_reconciled(checks.reconcile_mart_with_extract(expected, current["sales"]))
+        keys.result()
+        self._together(self.store.write, {f"mart_{entity}": partial(current.get, entity) for entity in MART_TABLES}, load_no)
         before = self._prev("report_rows", load_no)
         rows = self._put(report_rows(PublishedMart(self.store, load_no)), "report_rows", load_no)
         self._add(count_changes(rows, before).withColumn("extracted_at", lit_at), "report_changes", load_no)
@@ -220,9 +248,9 @@ class Warehouse:
         self._add(self.spark.createDataFrame([(load_no,)], "load_no int").select(
             "load_no", lit_at.alias("extracted_at")), "load_log", load_no)
 
-    def _extend_map(self, table: str, load_no: int, firsts: DataFrame, attrs: list[str],
-                    id_col: str, order_cols: list[str], splits: list[float]) -> DataFrame:
-        """Add the keys of this load missing from the map, numbered above its highest id."""
+    def _new_ids(self, table: str, load_no: int, firsts: DataFrame, attrs: list[str],
+                 id_col: str, order_cols: list[str], splits: list[float]) -> DataFrame:
+        """The keys of this load missing from the key map ``table``, numbered above its highest id."""
         stored = self._prev(table, load_no)
         if stored is None:
             new, top = firsts, 0
@@ -230,9 +258,8 @@ class Warehouse:
             new = join_on_tuple(firsts, stored.select(*attrs, F.lit(True).alias("_known")), attrs, "left")
             new = new.where(F.col("_known").isNull()).drop("_known")
             top = stored.agg(F.max(id_col)).first()[0] or 0
-        numbered = dense_ids(new, order_cols, id_col, spread_col="_first", offset=top, splits=splits).select(
+        return dense_ids(new, order_cols, id_col, spread_col="_first", offset=top, splits=splits).select(
             id_col, *attrs, F.lit(load_no).alias("first_load"))
-        return self._add(numbered, table, load_no)
 
     # ------------------------------------------------------------ checks
     def check_keys(self, load_no: int) -> None:

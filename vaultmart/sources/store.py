@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class TableStore:
@@ -25,6 +26,8 @@ class TableStore:
         self.root = root.rstrip("/")
         #: Folders that this object wrote, the only ones that it may remove.
         self._own: set[str] = set()
+        #: Columns of the folders read before. A folder never changes, so its files need not be asked again.
+        self._schemas: dict[str, StructType] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -54,7 +57,7 @@ class TableStore:
 
     def read_load(self, table: str, load_no: int) -> DataFrame:
         """The rows that load ``load_no`` wrote to ``table``."""
-        return self.spark.read.parquet(*[f"{self.root}/{table}/{n}" for n in self._of_load(table, load_no)])
+        return self._rows_of([f"{self.root}/{table}/{n}" for n in self._of_load(table, load_no)])
 
     def remove_superseded(self, table: str) -> list[str]:
         """Remove the folders that readers of the table no longer use, if this object wrote them; return the others."""
@@ -79,14 +82,20 @@ class TableStore:
 
     def read(self, table: str, before: int | None = None) -> DataFrame | None:
         paths = self.current_paths(table, before)
-        return self.spark.read.parquet(*paths) if paths else None
+        return self._rows_of(paths) if paths else None
+
+    def _rows_of(self, paths: list[str]) -> DataFrame:
+        schema = self._schemas.get(paths[0])
+        if schema is None:
+            schema = self._schemas[paths[0]] = self.spark.read.parquet(*paths).schema
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_all(self, table: str) -> DataFrame | None:
         """The union of every committed version (for append-only landing tables)."""
         names = self._committed(table)
         if not names:
             return None
-        return self.spark.read.parquet(*[f"{self.root}/{table}/{n}" for n in names])
+        return self._rows_of([f"{self.root}/{table}/{n}" for n in names])
 
     def next_version(self, table: str) -> int:
         names = self._committed(table)
