@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.operators.relational import growing
 from vaultmart.session import stored
 
 #: Text that the table of one task holds before it gives up sub-buckets.
@@ -189,7 +190,7 @@ def find_exact_duplicates(
     resolved = done[0]
     for more in done[1:]:
         resolved = resolved.unionByName(more)
-    return members.select("doc_id", "rep", "digest").join(resolved, "rep").select(
+    return members.select("doc_id", "rep", "digest").join(growing(resolved), "rep").select(
         "doc_id",
         F.col("keep").alias("keep_id"),
         F.col("total").alias("group_size"),
