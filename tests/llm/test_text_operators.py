@@ -105,6 +105,20 @@ def test_near_duplicates_find_the_original_of_many_copies(spark):
     assert {row.component_id for row in found.collect()} == {0}
 
 
+def test_duplicates_send_no_list_of_documents_to_every_executor(spark):
+    # Stored ids take few bytes, so that Spark thinks millions of them small enough to be sent whole.
+    rows = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat((F.col("id") % 20).cast("string"), 9).alias("text"))
+    for found in (near_duplicates.find_near_duplicates(rows), exact_duplicates.find_exact_duplicates(rows)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counters_arrive_in_their_places(spark):
+    size = 3 * near_duplicates.PIECE
+    rows = spark.range(0, size, 1000).select(F.col("id").alias("place"), (F.col("id") + 1).alias("value"))
+    found = near_duplicates.gathered(rows, size, np.int32)
+    assert found[::1000].tolist() == list(range(1, size + 1, 1000)) and np.count_nonzero(found) == rows.count()
+
+
 def test_near_duplicates_miss_no_link_between_unconnected_documents(spark):
     draw = np.random.default_rng(5)
     base = draw.integers(1, 2**63, 60, dtype=np.uint64)

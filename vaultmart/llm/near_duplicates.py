@@ -9,7 +9,7 @@ How deep a tree is searched depends on how crowded it is there. In a region of
 at most ``REGION`` documents with a common prefix, all neighbours become
 candidates. A crowded region is parted by longer prefixes until its parts are
 small; its documents keep the likeliest of their neighbours in the order, and
-are compared at every depth with the region's centre, the document that
+are compared at a few depths with the region's centre, the document that
 shares the most prefixes. That finds the original among thousands of edited copies, which
 resemble it more than each other.
 
@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from vaultmart.session import stored
 from vaultmart.llm.words import WHITE_SPACE, blocks, find_words, mix, shingle_sets, word_hashes
 from vaultmart.operators.components import connected_components
+from vaultmart.operators.relational import growing
 
 SHINGLE_WORDS = 5
 #: Links need at least this share of common shingles, in percent.
@@ -47,9 +48,8 @@ LINK_PERCENT = 75
 #: Hashes of a signature, of 16 bits each, and sorted orders of them.
 HASHES = 64
 TREES = 16
-#: Hashes that neighbours share at least, and the longest prefix by which crowded regions are parted.
-LEAST_DEPTH = 2
-MOST_DEPTH = 8
+#: Lengths of the prefixes by which crowded regions are parted. Neighbours share the shortest at least.
+DEPTHS = (2, 4, 8)
 #: Neighbours in an order that a document is compared with; larger regions count as crowded.
 REGION = 16
 #: Partners that a document of a crowded region keeps from among its neighbours in an order.
@@ -60,6 +60,8 @@ LEAST_EQUAL = HASHES // 2
 BITS = 1 << 24
 #: Counters of the histogram by which shingles are ordered, 16 MB. With fewer, more pairs are compared, but none is lost.
 COUNTERS = 1 << 22
+#: Numbers of an array that come to the driver as one row.
+PIECE = 1 << 16
 
 FOUND = ["a", "b", "equal", "tree", "key"]
 
@@ -147,7 +149,7 @@ def neighbours(orders: DataFrame) -> DataFrame:
             held = table.slice(max(0, len(table) - REGION))
             keys = np.frombuffer(b"".join(table["key"].to_pylist()), np.uint16).reshape(-1, HASHES)
             tree, ids, sizes = (table[c].to_numpy() for c in ("tree", "doc_id", "n_shingles"))
-            apart = (keys[1:, :LEAST_DEPTH] != keys[:-1, :LEAST_DEPTH]).any(axis=1) | (tree[1:] != tree[:-1])
+            apart = (keys[1:, : DEPTHS[0]] != keys[:-1, : DEPTHS[0]]).any(axis=1) | (tree[1:] != tree[:-1])
             starts = np.flatnonzero(np.concatenate([[True], apart]))
             lengths = np.diff(np.append(starts, len(table)))
             region, crowded = np.repeat(np.arange(len(starts)), lengths), np.repeat(lengths > REGION, lengths)
@@ -174,7 +176,7 @@ def neighbours(orders: DataFrame) -> DataFrame:
             rows = np.flatnonzero(crowded[old:]) + old
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[rows]), none(len(rows), pa.int64()), none(len(rows), pa.int32()), pa.array(tree[rows]),
-                 pa.array([keys[row, :MOST_DEPTH].tobytes() for row in rows], pa.binary())], FOUND,
+                 pa.array([keys[row, : DEPTHS[-1]].tobytes() for row in rows], pa.binary())], FOUND,
             )
 
     partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -183,11 +185,11 @@ def neighbours(orders: DataFrame) -> DataFrame:
 
 
 def centres(classes: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Pair the documents of every crowded region, at every depth, with the region's centre: (a, b, equal).
+    """Pair the documents of every crowded region, at each of ``DEPTHS``, with the region's centre: (a, b, equal).
 
     ``crowded`` has (doc_id, tree, key) for the documents of such regions.
     """
-    depths = F.explode(F.sequence(F.lit(LEAST_DEPTH), F.lit(MOST_DEPTH))).alias("depth")
+    depths = F.explode(F.array(*map(F.lit, DEPTHS))).alias("depth")
     rows = crowded.select("tree", "doc_id", "key", depths)
     rows = rows.select("tree", "depth", "doc_id", F.xxhash64(F.substring("key", F.lit(1), 2 * F.col("depth"))).alias("prefix"))
     region = ["tree", "depth", "prefix"]
@@ -195,7 +197,7 @@ def centres(classes: DataFrame, crowded: DataFrame) -> DataFrame:
     scores = rows.join(sizes, region).groupBy("doc_id").agg(F.sum("size").alias("score"))
     # Scores within a few percent count as equal, and each region draws among the best, so a document meets several.
     band = F.round(F.log2("score") * 16).alias("band")
-    ranked = rows.join(scores, "doc_id").groupBy(*region).agg(
+    ranked = rows.join(growing(scores), "doc_id").groupBy(*region).agg(
         F.max(F.struct(band, F.xxhash64(*region, "doc_id").alias("draw"), F.col("doc_id").alias("centre"))).alias("best"),
         F.count("*").alias("size"),
     )
@@ -203,7 +205,7 @@ def centres(classes: DataFrame, crowded: DataFrame) -> DataFrame:
     pairs = rows.join(chosen, region).where("doc_id != centre").select(
         F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")
     ).distinct()
-    signatures = classes.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
+    signatures = classes.join(growing(crowded.select("doc_id").distinct()), "doc_id", "left_semi")
     side = lambda name: signatures.select(
         F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"), F.col("n_shingles").alias(f"n_{name}")
     )
@@ -221,14 +223,29 @@ def centres(classes: DataFrame, crowded: DataFrame) -> DataFrame:
     return compared.mapInArrow(run, "a long, b long, equal int").where(F.col("equal") >= LEAST_EQUAL)
 
 
+def gathered(values: DataFrame, size: int, kind: type) -> np.ndarray:
+    """Return the values (place, value) as an array of ``size`` numbers, 0 where none is given.
+
+    They are packed into pieces first, as single rows would take the driver many times their size.
+    """
+
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        piece = np.zeros(PIECE, kind)
+        piece[table["place"].to_numpy() % PIECE] = table["value"].to_numpy()
+        return pa.table({"piece": pa.array([key[0].as_py()], pa.int64()), "packed": pa.array([piece.tobytes()], pa.binary())})
+
+    pieces = values.select((F.col("place") / PIECE).cast("long").alias("piece"), F.col("place").cast("long"), F.col("value").cast("long"))
+    found = np.zeros(size, kind)
+    for piece, packed in pieces.groupBy("piece").applyInArrow(pack, "piece long, packed binary").collect():
+        found[piece * PIECE : (piece + 1) * PIECE] = np.frombuffer(packed, kind)
+    return found
+
+
 def id_bits(ids: DataFrame) -> np.ndarray:
     """Mark the hashes of ``ids`` (doc_id) in a bit map of fixed size, which lets most other documents be passed over."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
     words = ids.select((place / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))").alias("bit"))
-    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bits = np.zeros(BITS // 64, np.int64)
-    bits[rows["word"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
-    return bits
+    return gathered(words.groupBy(F.col("word").alias("place")).agg(F.bit_or("bit").alias("value")), BITS // 64, np.int64)
 
 
 def shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -264,7 +281,7 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     a = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("set_b"))
-    both = pairs.join(a, "src").join(b, "dst").select("src", "dst", "set_a", "set_b")
+    both = growing(pairs).join(a, "src").join(b, "dst").select("src", "dst", "set_a", "set_b")
     return both.mapInArrow(run, "src long, dst long")
 
 
@@ -282,11 +299,8 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], ["counter", "n"])
 
     # Shingles that occur once stay at zero.
-    rows = sets.select("shingles").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    rows = rows.select(F.col("counter").cast("int"), F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).where("n > 1").toPandas()
-    counts = np.zeros(COUNTERS, np.int32)
-    counts[rows["counter"].to_numpy(int)] = rows["n"].to_numpy(np.int32)
-    return counts
+    rows = sets.select("shingles").mapInArrow(run, "counter long, n long").groupBy(F.col("counter").alias("place")).agg(F.sum("n").alias("n"))
+    return gathered(rows.where("n > 1").select("place", F.least("n", F.lit(2**31 - 1)).alias("value")), COUNTERS, np.int32)
 
 
 def unconnected_candidates(sets: DataFrame, parts: DataFrame) -> DataFrame:
@@ -312,7 +326,7 @@ def unconnected_candidates(sets: DataFrame, parts: DataFrame) -> DataFrame:
                     ["shingle", "doc_id", "part", "size", "left"],
                 )
 
-    known = sets.join(parts.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "component", "shingles")
+    known = sets.join(growing(parts.withColumnRenamed("id", "doc_id")), "doc_id").select("doc_id", "component", "shingles")
     rows = stored(known.mapInArrow(run, "shingle long, doc_id long, part long, size long, left long"), "rare-shingles")
     # Most documents with a common shingle are connected already, so only those outside the largest part look for partners.
     shared = rows.groupBy("shingle", "part").agg(F.count("*").alias("n")).groupBy("shingle").agg(
@@ -333,7 +347,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     identity = ["set_high", "set_low", "n_shingles"]
     filled = every.where("n_shingles > 0")
     firsts = stored(filled.groupBy(*identity).agg(F.min("doc_id").alias("class_id")), "classes")
-    classes = filled.join(firsts.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    classes = filled.join(growing(firsts.select(F.col("class_id").alias("doc_id"))), "doc_id", "left_semi")
     near = stored(neighbours(sorted_orders(classes)), "neighbours")
     crowded = near.where("key IS NOT NULL").select(F.col("a").alias("doc_id"), "tree", "key")
     found = near.where("key IS NULL").select("a", "b", "equal").unionByName(centres(classes, crowded))
@@ -350,20 +364,20 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(confirm(likeliest, sets), "links")
     parts = stored(connected_components(ends.withColumnRenamed("doc_id", "id"), links), "components")
 
-    part = lambda name: parts.select(F.col("id").alias(name), F.col("component").alias(f"part_{name}"))
+    part = lambda name: growing(parts.select(F.col("id").alias(name), F.col("component").alias(f"part_{name}")))
     apart = found.join(part("a"), "a").join(part("b"), "b").where("part_a != part_b")
     more = stored(confirm(apart.select(F.col("a").alias("src"), F.col("b").alias("dst")), sets), "links")
     links = links.unionByName(more)
     joined = stored(connected_components(ends.withColumnRenamed("doc_id", "id"), links), "components")
 
-    rest = unconnected_candidates(sets.join(in_crowds, "doc_id", "left_semi"), joined)
+    rest = unconnected_candidates(sets.join(growing(in_crowds), "doc_id", "left_semi"), joined)
     missed = stored(confirm(rest, sets), "links")
     if not missed.isEmpty():
         joined = connected_components(ends.withColumnRenamed("doc_id", "id"), links.unionByName(missed))
 
-    groups = firsts.join(joined.withColumnRenamed("id", "class_id"), "class_id", "left")
+    groups = firsts.join(growing(joined.withColumnRenamed("id", "class_id")), "class_id", "left")
     groups = groups.select(*identity, F.coalesce("component", "class_id").alias("component_id"))
-    return every.join(groups, identity, "left").select(
+    return every.join(growing(groups), identity, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
