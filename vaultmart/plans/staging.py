@@ -4,8 +4,9 @@ A line row is keyed by (extracted_at, row_id). Exact repeats of a row inside
 one extract collapse to one. A pair is rejected when any of its rows lacks a
 key column, or when its rows disagree in any column (NULL equal to NULL).
 Both tests run in one partial aggregation per pair: its rows agree when the
-smallest and largest hash of their values are equal. Beside the hashes, only
-the columns that a job asks for are grouped and shuffled.
+smallest and largest hash of their values are equal. Only hashes are shuffled
+for it. Pairs with more than one row are few, so just their rows are grouped
+afterwards; all others stay in the tasks that read them.
 """
 
 from __future__ import annotations
@@ -13,17 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.operators.relational import growing
+from vaultmart.session import has_shared_dir, stored
 from vaultmart.sources.tables import LINE_COLUMNS
 
 PAIR = ["extracted_at", "row_id"]
 KEY_COLUMNS = ["row_id", "order_id", "order_date", "customer_id"]
 VALUE_COLUMNS = [c for c in LINE_COLUMNS if c not in PAIR]
 
+#: Pairs up to which their hashes, 8 bytes each, are sent to all executors instead of shuffling the lines.
+FEW = 1_000_000
 
-def row_hash():
+
+def row_hash(columns: list[str] = VALUE_COLUMNS):
     """Hash a row's values; which of them are NULL counts too, as hashing alone skips NULLs."""
-    nulls = sum((F.col(c).isNull().cast("int") * F.lit(1 << i) for i, c in enumerate(VALUE_COLUMNS)), F.lit(0))
-    return F.xxhash64(nulls, *VALUE_COLUMNS)
+    nulls = sum((F.col(c).isNull().cast("int") * F.lit(1 << i) for i, c in enumerate(columns)), F.lit(0))
+    return F.xxhash64(nulls, *columns)
 
 
 def line_pairs(lines: DataFrame, *extra) -> DataFrame:
@@ -41,10 +47,37 @@ def line_pairs(lines: DataFrame, *extra) -> DataFrame:
     return groups.withColumn("reason", reason)
 
 
-def staged_lines(lines: DataFrame) -> DataFrame:
-    """Valid line rows, one per (extracted_at, row_id), in sheet column order."""
-    pairs = line_pairs(lines, *[F.first(c).alias(c) for c in VALUE_COLUMNS])
-    return pairs.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
+def noted_pairs(lines: DataFrame) -> DataFrame:
+    """The pairs that have more than one row or a reason to reject them, as (extracted_at, row_id, reason, copies)."""
+    noted = (line_pairs(lines).where((F.col("copies") > 1) | F.col("reason").isNotNull())
+             .select(*PAIR, "reason", "copies"))
+    return stored(noted, "pairs") if has_shared_dir(lines.sparkSession) else noted
+
+
+def _regrouped(lines: DataFrame, noted: DataFrame, group) -> DataFrame:
+    """``group(lines)``, for a function that keeps a line as it is when its pair is not among the ``noted`` ones."""
+    ids = noted.select(F.xxhash64(*PAIR).alias("_id")).distinct()
+    count = ids.limit(FEW + 1).count()
+    if count == 0:
+        return lines.select(*LINE_COLUMNS)
+    if count > FEW:
+        return group(lines)
+    # A line that only shares its hash with a noted pair is grouped too, which does not change it.
+    marked, ids = lines.withColumn("_id", F.xxhash64(*PAIR)), F.broadcast(ids)
+    alone = marked.join(ids, "_id", "left_anti").select(*LINE_COLUMNS)
+    return alone.unionByName(group(marked.join(ids, "_id", "left_semi").drop("_id")))
+
+
+def staged_lines(lines: DataFrame, noted: DataFrame | None = None) -> DataFrame:
+    """Valid line rows, one per (extracted_at, row_id), in sheet column order.
+
+    ``noted`` are the lines' :func:`noted_pairs`, for callers that have them already.
+    """
+    def group(rows: DataFrame) -> DataFrame:
+        pairs = line_pairs(rows, *[F.first(c).alias(c) for c in VALUE_COLUMNS])
+        return pairs.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
+
+    return _regrouped(lines, noted_pairs(lines) if noted is None else noted, group)
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -53,9 +86,11 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
             .select("extracted_at", "row_id", "reason", "copies"))
 
 
-def quarantined_rows(lines: DataFrame) -> DataFrame:
-    """The rejected rows themselves, unchanged, with the reason for their pair."""
-    bad = invalid_lines(lines).select(F.col("extracted_at").alias("_x"), F.col("row_id").alias("_r"), "reason")
+def quarantined_rows(lines: DataFrame, noted: DataFrame | None = None) -> DataFrame:
+    """The rejected rows themselves, unchanged, with the reason for their pair. ``noted`` as for :func:`staged_lines`."""
+    noted = noted_pairs(lines) if noted is None else noted
+    bad = noted.where(F.col("reason").isNotNull()).select(F.col("extracted_at").alias("_x"), F.col("row_id").alias("_r"), "reason")
+    bad = F.broadcast(bad) if bad.limit(FEW + 1).count() <= FEW else growing(bad)
     cond = lines["extracted_at"].eqNullSafe(bad["_x"]) & lines["row_id"].eqNullSafe(bad["_r"])
     return lines.join(bad, cond, "inner").drop("_x", "_r")
 
@@ -87,8 +122,11 @@ def collapsed_lines(lines: DataFrame) -> DataFrame:
 
     Exact repeats collapse; for a conflicting pair the smallest row stands in.
     """
-    rows = lines.groupBy(*PAIR).agg(F.min(F.struct(*VALUE_COLUMNS)).alias("_row"))
-    return rows.select(*[F.col(f"_row.{c}").alias(c) if c in VALUE_COLUMNS else F.col(c) for c in LINE_COLUMNS])
+    def group(rows: DataFrame) -> DataFrame:
+        smallest = rows.groupBy(*PAIR).agg(F.min(F.struct(*VALUE_COLUMNS)).alias("_row"))
+        return smallest.select(*[F.col(f"_row.{c}").alias(c) if c in VALUE_COLUMNS else F.col(c) for c in LINE_COLUMNS])
+
+    return _regrouped(lines, noted_pairs(lines), group)
 
 
 def extract_ordinals(sheet: DataFrame) -> DataFrame:
@@ -119,7 +157,8 @@ def stage_extracts(sheets, store) -> DataFrame:
         store.append(rows, table, store.next_version(table))
         return store.read(table)
 
-    merge("quarantine_lines", quarantined_rows(sheets.lines), ["extracted_at", "row_id"])
+    noted = noted_pairs(sheets.lines)
+    merge("quarantine_lines", quarantined_rows(sheets.lines, noted), ["extracted_at", "row_id"])
     merge("stage_returns", staged_returns(sheets.returns), ["extracted_at", "order_id", "status"])
     merge("stage_managers", sheets.managers.distinct(), ["extracted_at", "region", "manager", "sheet_row"])
-    return merge("stage_lines", staged_lines(sheets.lines), ["extracted_at", "row_id"])
+    return merge("stage_lines", staged_lines(sheets.lines, noted), ["extracted_at", "row_id"])

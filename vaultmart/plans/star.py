@@ -144,7 +144,11 @@ class Star:
     @cached_property
     def current_lines(self) -> DataFrame:
         """Kept lines of this extract, one per row id."""
-        return self.kept_all.where(F.col("extracted_at") == ts_literal(self.extract))
+        here = F.col("extracted_at") == ts_literal(self.extract)
+        if "kept_all" in self.__dict__:
+            return self.kept_all.where(here)
+        # Jobs that need no key map don't look at earlier extracts.
+        return kept_lines(staged_lines(self.sheets.lines.where(here)), self.sheets.managers)
 
     @cached_property
     def managers_all(self) -> DataFrame:
