@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.expressions import MONEY, days_between, money_sum, ts_literal
-from vaultmart.plans.staging import (VALUE_COLUMNS, collapsed_lines, extract_ordinals, latest_extract,
-                                     quarantined_rows)
+from vaultmart.plans.staging import (collapsed_lines, extract_ordinals, latest_extract, quarantined_rows,
+                                     row_hash)
 from vaultmart.sources.store import TableStore
 from vaultmart.sources.tables import Sheets
 
@@ -45,21 +45,15 @@ def check_primary_keys(sheets: Sheets) -> DataFrame:
     """Keys held by more than one row of a sheet within one extract, or NULL keys.
 
     ``versions`` counts the distinct rows behind the key, so exact repeats give 1.
-    The two counts are joined with NULL-safe keys so that NULL keys report too.
+    Rows are compared by a hash of all columns, so only keys and hashes are shuffled.
     """
     out = []
     for sheet, name, key in ((sheets.lines, "order_lines", "row_id"),
                              (sheets.returns, "order_returns", "order_id"),
                              (sheets.managers, "region_managers", "region")):
-        copies = sheet.groupBy("extracted_at", key).agg(F.count(F.lit(1)).alias("copies"))
-        flagged = copies.where((F.col("copies") > 1) | F.col(key).isNull())
-        keys = flagged.select(F.col("extracted_at").alias("_x"), F.col(key).alias("_k"))
-        same = F.col("extracted_at").eqNullSafe(F.col("_x")) & F.col(key).eqNullSafe(F.col("_k"))
-        versions = (sheet.join(keys, same, "left_semi").distinct().groupBy("extracted_at", key)
-                    .agg(F.count(F.lit(1)).alias("versions"))
-                    .withColumnRenamed("extracted_at", "_x").withColumnRenamed(key, "_k"))
-        cond = flagged["extracted_at"].eqNullSafe(versions["_x"]) & flagged[key].eqNullSafe(versions["_k"])
-        out.append(flagged.join(versions, cond, "left").select(
+        versions = sheet.groupBy("extracted_at", key, row_hash(sheet.columns).alias("_hash")).agg(F.count(F.lit(1)).alias("_n"))
+        keys = versions.groupBy("extracted_at", key).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
+        out.append(keys.where((F.col("copies") > 1) | F.col(key).isNull()).select(
             F.lit(name).alias("sheet"), "extracted_at", F.col(key).cast("string").alias("key_value"),
             "copies", "versions"))
     return reduce(DataFrame.unionByName, out)
@@ -154,27 +148,32 @@ def ship_date_anomalies(sheets: Sheets) -> DataFrame:
             .withColumn("anomaly", F.when(F.col("days") < 0, "ships_before_order").otherwise("ships_late")))
 
 
-def _with_previous(rows: DataFrame, extracts: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join each extract's rows with the previous extract's rows of the same keys."""
-    current = rows.join(extracts, "extracted_at")
-    previous = current.select(*[F.col(c).alias(f"_old_{c}") for c in current.columns if c not in keys],
-                              *keys).withColumn("extract_no", F.col("_old_extract_no") + 1)
-    return current.join(previous, ["extract_no", *keys], how)
+def _beside_previous(rows: DataFrame, extracts: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with ``_old_`` columns and number of the line's extract before, and the number of its next one."""
+    by_line = Window.partitionBy("row_id").orderBy("extract_no")
+    return rows.join(F.broadcast(extracts), "extracted_at").select(
+        "*", *[F.lag(c).over(by_line).alias(f"_old_{c}") for c in ["extract_no", *columns]],
+        F.lead("extract_no").over(by_line).alias("_next_no"))
 
 
 def line_changes_between_extracts(sheets: Sheets) -> DataFrame:
-    """Every line of every extract as new, changed or unchanged, plus removed lines."""
-    rows = collapsed_lines(sheets.lines).where(F.col("row_id").isNotNull())
+    """Every line of every extract as new, changed or unchanged, plus removed lines.
+
+    Lines are compared by a hash of their values.
+    """
+    rows = (collapsed_lines(sheets.lines).where(F.col("row_id").isNotNull())
+            .select("extracted_at", "row_id", row_hash().alias("_hash")))
     extracts = extract_ordinals(sheets.lines)
-    joined = _with_previous(rows, extracts, ["row_id"], "full_outer")
-    values = F.struct(*VALUE_COLUMNS)
-    old_values = F.struct(*[F.col(f"_old_{c}").alias(c) for c in VALUE_COLUMNS])
-    change = (F.when(F.col("_old_extracted_at").isNull(), "new")
-              .when(F.col("extracted_at").isNull(), "removed")
-              .when(values.eqNullSafe(old_values), "unchanged").otherwise("changed"))
-    times = extracts.select(F.col("extract_no"), F.col("extracted_at").alias("_at"))
-    return (joined.withColumn("change", change).join(times, "extract_no")
-            .select(F.col("_at").alias("extracted_at"), "row_id", "change"))
+    lines = _beside_previous(rows, extracts, ["_hash"])
+    no = F.col("extract_no")
+    change = (F.when(F.col("_old_extract_no").isNull() | (F.col("_old_extract_no") < no - 1), "new")
+              .when(F.col("_hash") == F.col("_old__hash"), "unchanged").otherwise("changed"))
+    removed = F.when(F.col("_next_no").isNull() | (F.col("_next_no") > no + 1), F.struct((no + 1).alias("no"), F.lit("removed").alias("change")))
+    found = lines.select("row_id", F.explode(F.array_compact(F.array(F.struct(no.alias("no"), change.alias("change")), removed))).alias("_c"))
+    # Nothing follows the newest extract, so its lines are not reported as removed.
+    times = extracts.select(F.col("extract_no").alias("_no"), "extracted_at")
+    return (found.join(F.broadcast(times), F.col("_c.no") == F.col("_no"))
+            .select("extracted_at", "row_id", F.col("_c.change").alias("change")))
 
 
 CORRECTED = ["sales", "discount", "profit", "ship_date"]
@@ -184,7 +183,7 @@ def line_value_corrections(sheets: Sheets) -> DataFrame:
     """Lines whose sales, discount, profit or ship date changed from the previous extract."""
     rows = (collapsed_lines(sheets.lines).where(F.col("row_id").isNotNull())
             .select("extracted_at", "row_id", *CORRECTED))
-    joined = _with_previous(rows, extract_ordinals(sheets.lines), ["row_id"], "inner")
+    joined = _beside_previous(rows, extract_ordinals(sheets.lines), CORRECTED).where("_old_extract_no = extract_no - 1")
     differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in CORRECTED])
     return (joined.where(differs).select(
         "extracted_at", "row_id",
