@@ -30,3 +30,12 @@ def test_dense_ids_without_spread_column(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
     got = {r.k: r.id for r in dense_ids(df, ["k"], "id").collect()}
     assert got == {"a": 1, "b": 2, "c": 3}
+
+
+def test_numbered_rows_are_never_broadcast(spark, tmp_path):
+    spark.range(100_000).withColumnRenamed("id", "n").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    numbered = dense_ids(rows, ["n"], "number", spread_col="n", splits=[float("-inf"), 50_000.0, float("inf")])
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+    assert numbered.where("number = n + 1").count() == 100_000
