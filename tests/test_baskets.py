@@ -3,7 +3,9 @@
 from collections import Counter
 from itertools import combinations
 
-from vaultmart.plans.baskets import pair_counts
+import pyarrow as pa
+
+from vaultmart.plans.baskets import best_new, pair_counts
 
 
 def test_large_orders_are_split_without_losing_pairs(spark):
@@ -18,3 +20,11 @@ def test_large_orders_are_split_without_losing_pairs(spark):
 
 def test_no_orders_have_no_pairs(spark):
     assert pair_counts(spark.createDataFrame([], "order_id long, item string"), "item").count() == 0
+
+
+def test_only_the_best_new_products_leave_a_task():
+    bought = pa.table({"customer_id": [7, 7, 8, 9], "product": [1, 2, 3, 50]})
+    pairs = pa.table({"product": [1, 1, 1, 2, 2, 3, 3], "candidate": [2, 3, 4, 1, 4, 1, 9], "n": [9, 2, 1, 9, 1, 2, 2]})
+    found = [tuple(row.values()) for row in best_new(bought, pairs, 1).to_pylist()]
+    assert found == [(7, 3, 2), (8, 1, 2)]
+    assert best_new(bought.slice(3), pairs, 5).num_rows == 0
