@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from vaultmart.plans.audits import check_primary_keys, line_changes_between_extracts
+from vaultmart.plans.star import fact_lines_of
 from vaultmart.plans.staging import collapsed_lines, quarantined_rows, staged_lines
 from vaultmart.sources.tables import MANAGER_SCHEMA, ORDER_LINE_SCHEMA, RETURN_SCHEMA, Sheets
 
@@ -45,6 +46,12 @@ def test_copies_and_conflicts_among_other_lines(spark, monkeypatch):
         assert names(quarantined_rows(lines)) == [(0, "e"), (2, "b"), (2, "c")]
 
 
+def test_lines_are_never_broadcast_to_find_their_manager(spark):
+    managers = spark.createDataFrame([(TIMES[0], "North", "Ada", 1)], "extracted_at timestamp_ntz, region string, manager string, manager_id long")
+    facts = fact_lines_of(lines_of(spark, [(0, 1, "a")]), managers, None, None, None)
+    assert "rightHint=(strategy=broadcast)" in facts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_key_check_compares_hashes(spark):
     lines = lines_of(spark, [(0, 1, "a"), (0, 1, "a"), (0, 1, None), (0, 2, "b")])
     found = check_primary_keys(Sheets(lines, spark.createDataFrame([], RETURN_SCHEMA), spark.createDataFrame([], MANAGER_SCHEMA)))
