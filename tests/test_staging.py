@@ -6,9 +6,10 @@ All lines are made up for the test.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from vaultmart.plans.audits import check_primary_keys, line_changes_between_extracts
-from vaultmart.plans.star import fact_lines_of
+from vaultmart.plans.star import PRODUCT_ATTRS, fact_lines_of, tuple_key_map
 from vaultmart.plans.staging import collapsed_lines, quarantined_rows, staged_lines
 from vaultmart.sources.tables import MANAGER_SCHEMA, ORDER_LINE_SCHEMA, RETURN_SCHEMA, Sheets
 
@@ -65,3 +66,14 @@ def test_line_that_is_missing_once_is_removed_and_new_again(spark):
     assert not shuffled(found)
     assert sorted((r.row_id, r.extracted_at.month, r.change) for r in found.collect()) == [
         (1, 1, "new"), (1, 2, "removed"), (1, 3, "new"), (2, 1, "new"), (2, 2, "changed"), (2, 3, "unchanged")]
+
+
+def test_facts_find_their_ids_without_shuffling_attributes(spark):
+    lines = lines_of(spark, [(0, 1, "a"), (0, 2, None), (0, 3, "b")]).withColumn("region", F.lit("North"))
+    managers = spark.createDataFrame([(TIMES[0], "North", "Ada", 1)], "extracted_at timestamp_ntz, region string, manager string, manager_id long")
+    products = tuple_key_map(lines, PRODUCT_ATTRS, "product_id")
+    products = spark.createDataFrame(products.collect(), products.schema)
+    facts = fact_lines_of(lines, managers, None, products, None).select("row_id", "product_id")
+    assert sorted(map(tuple, facts.collect())) == [(1, 1), (2, 2), (3, 3)]
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("product_name" in line for line in plan.splitlines() if "Join" in line)

@@ -31,6 +31,15 @@ def join_on_tuple(left: DataFrame, right: DataFrame, attrs: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in attrs])
 
 
+def tuple_key(attrs: list[str]) -> Column:
+    """128 bits of hashes that stand for a tuple of columns, NULL equal to NULL.
+
+    A join on them shuffles 16 bytes for each row instead of all attributes.
+    """
+    nulls = sum((F.col(c).isNull().cast("int") * F.lit(1 << i) for i, c in enumerate(attrs)), F.lit(0))
+    return F.struct(F.xxhash64(nulls, *attrs).alias("high"), F.xxhash64(F.lit("low"), nulls, *attrs).alias("low"))
+
+
 def latest_tuple(df: DataFrame, keys: list[str], attrs: list[str], order_col: str,
                  out: str = "_tuple") -> DataFrame:
     """Per key, the distinct attribute tuple whose lowest ``order_col`` is highest.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.expressions import ts_literal
 from vaultmart.functions.ids import dense_ids, spread_splits
-from vaultmart.operators.relational import first_occurrence, growing, join_on_tuple, latest_tuple
+from vaultmart.operators.relational import first_occurrence, growing, join_on_tuple, latest_tuple, tuple_key
 from vaultmart.plans.staging import kept_lines, latest_extract, staged_lines, staged_returns
 from vaultmart.sources.tables import Sheets
 
@@ -108,12 +108,14 @@ def fact_lines_of(kept: DataFrame, managers_ids: DataFrame, sales_map: DataFrame
     # Managers are few. Without the hint Spark may take the stored lines for smaller and broadcast them.
     df = kept.join(F.broadcast(managers_ids.select("extracted_at", "region", "manager", "manager_id")),
                    ["extracted_at", "region"])
+    tuples = [(key_map, id_col, attrs, f"_{id_col}_key") for key_map, id_col, attrs in (
+        (product_map, "product_id", PRODUCT_ATTRS), (shipment_map, "shipping_id", SHIPMENT_ATTRS)) if key_map is not None]
+    # All keys are formed before the first join, so that attributes which nobody asks for are never shuffled.
+    df = df.withColumns({key: tuple_key(attrs) for _, _, attrs, key in tuples})
+    for key_map, id_col, attrs, key in tuples:
+        df = df.join(growing(key_map.select(id_col, tuple_key(attrs).alias(key))), key).drop(key)
     if sales_map is not None:
         df = df.join(growing(sales_map.select("row_id", "sales_id")), "row_id")
-    if product_map is not None:
-        df = join_on_tuple(df, product_map.select("product_id", *PRODUCT_ATTRS), PRODUCT_ATTRS)
-    if shipment_map is not None:
-        df = join_on_tuple(df, shipment_map.select("shipping_id", *SHIPMENT_ATTRS), SHIPMENT_ATTRS)
     return df
 
 
