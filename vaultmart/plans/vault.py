@@ -75,8 +75,12 @@ class History:
     def extracts(self) -> list:
         return extract_times(self.sheets.lines)
 
-    def snapshots(self, entity: str) -> DataFrame:
-        """(extracted_at, key, attributes, record_hash) for every extract, one row per key."""
+    def snapshots(self, entity: str, row_ids: bool = False) -> DataFrame:
+        """(extracted_at, key, attributes, record_hash) for every extract, one row per key.
+
+        ``row_ids`` keeps the row id of sales. Each sales id has one, and Spark
+        has spread the rows by it, so grouping by both ids shuffles nothing.
+        """
         s = self.star
         if entity == "manager":
             df = managers_by_extract(s.managers_all, s.manager_map)
@@ -94,12 +98,12 @@ class History:
         else:
             raise ValueError(entity)
         spec = ENTITIES[entity]
-        cols = [spec.key, *spec.attrs]
+        cols = [*(["row_id"] if row_ids and entity == "sales" else []), spec.key, *spec.attrs]
         if entity == "sales":
             # A region with two managers repeats a line; one version per sales id is kept.
-            df = (df.groupBy("extracted_at", spec.key)
+            df = (df.groupBy("extracted_at", "row_id", spec.key)
                   .agg(F.min(F.struct(*spec.attrs)).alias("_t"))
-                  .select("extracted_at", spec.key, *[F.col(f"_t.{a}").alias(a) for a in spec.attrs]))
+                  .select("extracted_at", "row_id", spec.key, *[F.col(f"_t.{a}").alias(a) for a in spec.attrs]))
         return df.select("extracted_at", *cols).withColumn("record_hash", record_hash(spec.hashed))
 
 
@@ -208,8 +212,8 @@ def hub_history(history: History) -> DataFrame:
 
 def link_history(history: History) -> DataFrame:
     """The insert-only sales link: each sales id with its hub keys as first loaded."""
-    first = (history.snapshots("sales")
-             .groupBy("sales_id").agg(F.min_by(F.struct("extracted_at", *SALES_IDS), "extracted_at").alias("_f"))
+    first = (history.snapshots("sales", row_ids=True)
+             .groupBy("row_id", "sales_id").agg(F.min_by(F.struct("extracted_at", *SALES_IDS), "extracted_at").alias("_f"))
              .select("sales_id", *[F.col(f"_f.{c}").alias(c) for c in SALES_IDS],
                      F.col("_f.extracted_at").alias("load_dts")))
     hub_bks = {"order_bk": "order_id", "customer_bk": "customer_id", "manager_bk": "manager_id",
