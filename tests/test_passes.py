@@ -34,6 +34,18 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scans(df):
+    return plan(df).count("FileScan")
+
+
+def test_change_summary_builds_each_entity_once(history):
+    summary = vault.change_summary(history)
+    assert scans(summary) == sum(scans(history.snapshots(e)) for e in ("order", "customer", "product", "shipment", "sales"))
+    counts = {(r.extracted_at, r.entity): tuple(r)[2:] for r in summary.collect()}
+    assert counts[AT, "sales"] == (2, 0, 0, 0) and counts[LATER, "sales"] == (1, 0, 1, 1)
+    assert counts[LATER, "order"] == (1, 1, 0, 1)
+
+
 def test_sales_link_groups_lines_where_they_are(history):
     link = vault.link_history(history)
     assert not re.search(r"hashpartitioning\([^)]*sales_id", plan(link))

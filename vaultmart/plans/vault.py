@@ -262,22 +262,24 @@ def status_changes(history: History) -> DataFrame:
 def change_summary(history: History) -> DataFrame:
     """Per extract and entity: new, changed, unchanged and removed keys against earlier loads."""
     extracts = extract_ordinals(history.sheets.lines)
+    in_order = Window.orderBy("extract_no")
     parts = []
     for entity in ["order", "customer", "product", "shipment", "sales"]:
-        spec = ENTITIES[entity]
-        snaps = (history.snapshots(entity).select("extracted_at", F.col(spec.key).alias("_key"), "record_hash")
-                 .join(extracts, "extracted_at"))
-        by_key = Window.partitionBy("_key").orderBy("extract_no")
+        keys = [ENTITIES[entity].key, *(["row_id"] if entity == "sales" else [])]
+        snaps = (history.snapshots(entity, row_ids=True).select("extracted_at", *keys, "record_hash")
+                 .join(F.broadcast(extracts), "extracted_at"))
+        by_key = Window.partitionBy(*keys).orderBy("extract_no")
         marked = (snaps.withColumn("_prev", F.lag("record_hash").over(by_key))
                   .withColumn("_next_no", F.lead("extract_no").over(by_key)))
         kind = (F.when(F.col("_prev").isNull(), "new")
                 .when(F.col("_prev") == F.col("record_hash"), "unchanged").otherwise("changed"))
+        ends = F.col("_next_no").isNull() | (F.col("_next_no") > F.col("extract_no") + 1)
+        # One pass counts everything. What ends with an extract is removed in the next one.
         counts = marked.groupBy("extract_no").agg(
-            *[F.count(F.when(kind == k, 1)).alias(f"{k}_keys") for k in ("new", "changed", "unchanged")])
-        removed = (marked.where(F.col("_next_no").isNull() | (F.col("_next_no") > F.col("extract_no") + 1))
-                   .groupBy((F.col("extract_no") + 1).alias("extract_no"))
-                   .agg(F.count(F.lit(1)).alias("removed_keys")))
-        parts.append(extracts.join(counts, "extract_no", "left").join(removed, "extract_no", "left")
+            *[F.count(F.when(kind == k, 1)).alias(f"{k}_keys") for k in ("new", "changed", "unchanged")],
+            F.count(F.when(ends, 1)).alias("_ending"))
+        parts.append(extracts.join(counts, "extract_no", "left")
+                     .withColumn("removed_keys", F.lag("_ending").over(in_order))
                      .select("extracted_at", F.lit(entity).alias("entity"),
                              *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                for c in ("new_keys", "changed_keys", "unchanged_keys", "removed_keys")]))
