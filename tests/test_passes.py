@@ -38,6 +38,12 @@ def scans(df):
     return plan(df).count("FileScan")
 
 
+def test_status_changes_build_the_orders_once(history):
+    changes = vault.status_changes(history)
+    assert scans(changes) == scans(history.snapshots("order"))
+    assert rows(changes) == [(LATER, 101, "Delivered", "Returned")]
+
+
 def test_change_summary_builds_each_entity_once(history):
     summary = vault.change_summary(history)
     assert scans(summary) == sum(scans(history.snapshots(e)) for e in ("order", "customer", "product", "shipment", "sales"))

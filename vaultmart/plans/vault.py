@@ -251,11 +251,10 @@ def scd2(satellite: DataFrame, key: str, attrs: list[str]) -> DataFrame:
 def status_changes(history: History) -> DataFrame:
     """Orders whose return status differs from the previous extract's dim_order."""
     orders = history.snapshots("order").select("extracted_at", "order_id", "status")
-    numbered = orders.join(extract_ordinals(history.sheets.lines), "extracted_at")
-    previous = numbered.select((F.col("extract_no") + 1).alias("extract_no"), "order_id",
-                               F.col("status").alias("old_status"))
-    return (numbered.join(previous, ["extract_no", "order_id"])
-            .where(F.col("status") != F.col("old_status"))
+    by_order = Window.partitionBy("order_id").orderBy("extract_no")
+    beside = orders.join(F.broadcast(extract_ordinals(history.sheets.lines)), "extracted_at").select(
+        "*", F.lag("extract_no").over(by_order).alias("_old_no"), F.lag("status").over(by_order).alias("old_status"))
+    return (beside.where((F.col("_old_no") == F.col("extract_no") - 1) & (F.col("status") != F.col("old_status")))
             .select("extracted_at", "order_id", "old_status", F.col("status").alias("new_status")))
 
 
