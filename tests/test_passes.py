@@ -1,4 +1,4 @@
-"""Histories go over the order lines as few times as they need, on made-up lines of two extracts."""
+"""Histories and the model go over the order lines as few times as they need, on made-up lines of two extracts."""
 
 import datetime as dt
 import re
@@ -7,7 +7,8 @@ import pytest
 
 from tests.test_worked_examples import AT, DESK, PEN, day, rows, sheets
 from vaultmart.functions.expressions import ts_literal
-from vaultmart.plans import vault
+from vaultmart.plans import model, vault
+from vaultmart.plans.star import Star
 from vaultmart.sources.tables import Sheets
 
 LATER = AT + dt.timedelta(days=30)
@@ -56,3 +57,11 @@ def test_sales_link_groups_lines_where_they_are(history):
     link = vault.link_history(history)
     assert not re.search(r"hashpartitioning\([^)]*sales_id", plan(link))
     assert sorted(rows(link.select("sales_id", "order_id", "load_dts"))) == [(1, 101, AT), (2, 102, AT), (3, 103, LATER)]
+
+
+def test_model_prepares_its_lines_once(spark):
+    lines = [{"order_id": 100 * month + n, "order_date": day(month, 1 + n % 20), "customer_id": 1, "ship_date": day(month, 3 + n % 20),
+              "sales": 1.0, "profit": 1.0, **PEN} for month in (1, 9) for n in range(1, 31)]
+    predicted = model.ship_days_model(Star(sheets(spark, lines)))
+    assert "ExistingRDD" not in plan(predicted)
+    assert [r.predicted_days for r in predicted.collect()] == [2.0] * 30

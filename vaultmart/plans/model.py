@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.expressions import days_between, ts_literal
+from vaultmart.operators.relational import growing
 from vaultmart.plans.star import Star
+from vaultmart.session import stored
 
 FEATURES = ["order_priority", "ship_mode", "product_container", "product_category",
             "product_sub_category", "region", "state_or_province", "order_month"]
@@ -29,7 +31,7 @@ FEATURES = ["order_priority", "ship_mode", "product_container", "product_categor
 def labelled_lines(star: Star) -> DataFrame:
     """Fact rows with the allowed features and the days-to-ship label (NULL days left out)."""
     states = star.dim_customer.select("customer_id", F.col("state_or_province").alias("_state"))
-    return (star.lines_with_order(sales=True).drop("state_or_province").join(states, "customer_id", "left")
+    return (star.lines_with_order(sales=True).drop("state_or_province").join(growing(states), "customer_id", "left")
             .withColumnRenamed("_state", "state_or_province")
             .withColumn("order_month", F.month("order_date").cast("string"))
             .withColumn("label", days_between("order_date", "ship_date").cast("double"))
@@ -40,7 +42,8 @@ def labelled_lines(star: Star) -> DataFrame:
 def ship_days_model(star: Star, split_at: dt.datetime = dt.datetime(2015, 7, 6), seed: int = 42,
                     depth: int = 6, min_leaf: int = 20) -> DataFrame:
     """(sales_id, predicted_days) for every line ordered on or after ``split_at``."""
-    data = labelled_lines(star).fillna("(none)", subset=FEATURES)
+    # Indexing, training, the medians and scoring all read these few columns, so they are stored once.
+    data = stored(labelled_lines(star).fillna("(none)", subset=FEATURES), "labelled-lines")
     train = data.where(F.col("order_date") < ts_literal(split_at))
     test = data.where(F.col("order_date") >= ts_literal(split_at))
     indexed = [f"{c}_ix" for c in FEATURES]
